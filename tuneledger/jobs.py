@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tuneledger.functions.columns import extract_close
-from tuneledger.operators import catalog, customers, lifecycle, quality
+from tuneledger.operators import baskets, catalog, customers, hierarchy, lifecycle, quality, sketches
 from tuneledger.sources.store import Store, open_store
 
 
@@ -281,3 +281,34 @@ def referential_integrity_report(spark: SparkSession, source: str) -> DataFrame:
 
 def invoice_total_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     return quality.invoice_total_reconciliation(_store(spark, source))
+
+
+# Baskets, sketches and hierarchy
+
+
+def purchase_affinity(spark: SparkSession, source: str) -> DataFrame:
+    return baskets.purchase_affinity(_store(spark, source))
+
+
+def frequent_genre_sets(spark: SparkSession, source: str) -> DataFrame:
+    return baskets.frequent_genre_sets(_store(spark, source))
+
+
+def genre_association_rules(spark: SparkSession, source: str) -> DataFrame:
+    return baskets.genre_association_rules(_store(spark, source))
+
+
+def approx_top_tracks(spark: SparkSession, source: str) -> DataFrame:
+    return sketches.approx_top_tracks(_store(spark, source))
+
+
+def approx_distinct_buyers_per_genre(spark: SparkSession, source: str) -> DataFrame:
+    return sketches.approx_distinct_buyers_per_genre(_store(spark, source))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    return sketches.approx_order_value_quantiles(_store(spark, source))
+
+
+def employee_reporting_chain(spark: SparkSession, source: str) -> DataFrame:
+    return hierarchy.employee_reporting_chain(_store(spark, source))
