@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tuneledger.functions.columns import extract_close
 from tuneledger.operators import baskets, catalog, customers, hierarchy, lifecycle, quality, sketches
+from tuneledger.plans import report_run
+from tuneledger.session import new_work_dir
+from tuneledger.sources import snapshot
 from tuneledger.sources.store import Store, open_store
 
 
@@ -312,3 +315,21 @@ def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 def employee_reporting_chain(spark: SparkSession, source: str) -> DataFrame:
     return hierarchy.employee_reporting_chain(_store(spark, source))
+
+
+# Snapshots and the end-to-end run. Each call writes under a new folder of
+# the session's shared work area (spark.checkpoint.dir).
+
+
+def load_store_snapshot(spark: SparkSession, source: str) -> DataFrame:
+    return snapshot.load_store_snapshot(spark, source, new_work_dir(spark, "snapshot"))
+
+
+def clean_store_snapshot(spark: SparkSession, source: str) -> DataFrame:
+    loaded = new_work_dir(spark, "snapshot")
+    snapshot.load_store_snapshot(spark, source, loaded)
+    return snapshot.clean_store_snapshot(spark, loaded, new_work_dir(spark, "cleaned"))
+
+
+def store_report_run(spark: SparkSession, source: str) -> DataFrame:
+    return report_run.store_report_run(spark, source, new_work_dir(spark, "store_report_run"))
