@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tuneledger.functions.columns import extract_close
 from tuneledger.operators import baskets, catalog, customers, hierarchy, lifecycle, quality, sketches
-from tuneledger.plans import report_run
+from tuneledger.plans import merge, report_run
 from tuneledger.session import new_work_dir
 from tuneledger.sources import snapshot
-from tuneledger.sources.store import Store, open_store
+from tuneledger.sources.store import Store, open_store, scan_table
+from tuneledger.streaming import invoices as streams
 
 
 def _store(spark: SparkSession, source: str) -> Store:
@@ -333,3 +334,44 @@ def clean_store_snapshot(spark: SparkSession, source: str) -> DataFrame:
 
 def store_report_run(spark: SparkSession, source: str) -> DataFrame:
     return report_run.store_report_run(spark, source, new_work_dir(spark, "store_report_run"))
+
+
+# Incremental loads. Streams read the table's Parquet file in the source folder
+# as a file stream; each call keeps its checkpoint and tables in a new folder.
+
+
+def invoice_upsert_merge(spark: SparkSession, source: str) -> DataFrame:
+    target = new_work_dir(spark, "invoice_upsert")
+    # A backfill applies a year of load days per batch; daily runs use 1.
+    merge.upsert_invoices(spark, scan_table(spark, source, "invoice"), target, days_per_batch=366)
+    return merge.read_current(spark, target)
+
+
+def invoice_stream_ingest(spark: SparkSession, source: str) -> DataFrame:
+    work = new_work_dir(spark, "invoice_stream_ingest")
+    streams.ingest_invoices(
+        spark, source, f"{work}/main", f"{work}/quarantine", f"{work}/checkpoint", pattern="invoice.parquet"
+    )
+    return streams.read_ingested(spark, f"{work}/main")
+
+
+def stream_daily_country_revenue(spark: SparkSession, source: str) -> DataFrame:
+    work = new_work_dir(spark, "stream_daily_country_revenue")
+    streams.daily_country_revenue(
+        spark, source, f"{work}/daily", f"{work}/late", f"{work}/checkpoint", pattern="invoice.parquet"
+    )
+    return streams.read_daily_revenue(spark, f"{work}/daily")
+
+
+def stream_customer_last_purchase(spark: SparkSession, source: str) -> DataFrame:
+    work = new_work_dir(spark, "stream_customer_last_purchase")
+    streams.customer_last_purchase(spark, source, f"{work}/customers", f"{work}/checkpoint", pattern="invoice.parquet")
+    return streams.read_customer_last_purchase(spark, f"{work}/customers")
+
+
+def stream_invoice_line_dedup(spark: SparkSession, source: str) -> DataFrame:
+    work = new_work_dir(spark, "stream_invoice_line_dedup")
+    streams.dedup_invoice_lines_stream(
+        spark, source, f"{work}/lines", f"{work}/checkpoint", pattern="invoice_line.parquet"
+    )
+    return streams.read_stream_output(spark, f"{work}/lines", "invoice_line")
