@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tuneledger.functions.columns import extract_close
-from tuneledger.operators import baskets, catalog, customers, hierarchy, lifecycle, quality, sketches
+from tuneledger.operators import baskets, catalog, customers, hierarchy, lifecycle, models, quality, sketches
 from tuneledger.plans import merge, report_run
 from tuneledger.session import new_work_dir
 from tuneledger.sources import snapshot
@@ -375,3 +375,32 @@ def stream_invoice_line_dedup(spark: SparkSession, source: str) -> DataFrame:
         spark, source, f"{work}/lines", f"{work}/checkpoint", pattern="invoice_line.parquet"
     )
     return streams.read_stream_output(spark, f"{work}/lines", "invoice_line")
+
+
+# Models. Each run writes its centres or fitted model and held-out quality
+# under a new folder of the work area; the report date is the extract close.
+
+
+def customer_kmeans_segments(spark: SparkSession, source: str) -> DataFrame:
+    store = _store(spark, source)
+    segments = models.customer_kmeans_segments(store, as_of=_close(store))
+    work = new_work_dir(spark, "customer_kmeans_segments")
+    segments.centres.write.parquet(f"{work}/centres")
+    return segments.members
+
+
+def _save_prediction(spark: SparkSession, name: str, prediction: models.Prediction) -> DataFrame:
+    work = new_work_dir(spark, name)
+    prediction.model.write().save(f"{work}/model")
+    prediction.quality.write.parquet(f"{work}/quality")
+    return prediction.scored
+
+
+def churn_prediction(spark: SparkSession, source: str) -> DataFrame:
+    store = _store(spark, source)
+    return _save_prediction(spark, "churn_prediction", models.churn_prediction(store, as_of=_close(store)))
+
+
+def clv_prediction(spark: SparkSession, source: str) -> DataFrame:
+    store = _store(spark, source)
+    return _save_prediction(spark, "clv_prediction", models.clv_prediction(store, as_of=_close(store)))
