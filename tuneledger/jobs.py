@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tuneledger.functions.columns import extract_close
-from tuneledger.operators import baskets, catalog, customers, hierarchy, lifecycle, models, quality, sketches
+from tuneledger.operators import baskets, catalog, customers, hierarchy, lifecycle, models, quality, recommend, sketches
 from tuneledger.plans import merge, report_run
 from tuneledger.session import new_work_dir
 from tuneledger.sources import snapshot
@@ -404,3 +404,11 @@ def churn_prediction(spark: SparkSession, source: str) -> DataFrame:
 def clv_prediction(spark: SparkSession, source: str) -> DataFrame:
     store = _store(spark, source)
     return _save_prediction(spark, "clv_prediction", models.clv_prediction(store, as_of=_close(store)))
+
+
+def track_recommendations(spark: SparkSession, source: str) -> DataFrame:
+    result = recommend.track_recommendations(_store(spark, source))
+    work = new_work_dir(spark, "track_recommendations")
+    result.model.write.parquet(f"{work}/model")
+    result.quality.write.parquet(f"{work}/quality")
+    return result.ranked
