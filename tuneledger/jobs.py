@@ -263,6 +263,10 @@ def duplicate_invoice_lines(spark: SparkSession, source: str) -> DataFrame:
     return quality.duplicate_invoice_lines(_store(spark, source))
 
 
+def dedup_invoice_lines(spark: SparkSession, source: str) -> DataFrame:
+    return quality.dedup_invoice_lines(_store(spark, source))
+
+
 def duplicate_playlists(spark: SparkSession, source: str) -> DataFrame:
     return quality.duplicate_playlists(_store(spark, source))
 

@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 
 from tuneledger.functions.columns import fold_name, line_revenue
 from tuneledger.operators.catalog import WITH_CLEAN
-from tuneledger.plans.frames import conform, store_lines
+from tuneledger.plans.frames import clean_lines, conform, store_lines
 from tuneledger.sources.schemas import STORE_TABLES, schema_of
 from tuneledger.sources.store import Store
 
@@ -116,6 +116,25 @@ SELECT a.invoice_line_id FROM invoice_line a JOIN invoice_line b
 """
 
 
+def dedup_invoice_lines(store: Store) -> DataFrame:
+    """Invoice lines with re-delivered rows and re-keyed items removed.
+
+    Identical rows count once; per non-NULL (invoice_id, track_id) the lowest
+    invoice_line_id stays with its own quantity; NULL-key lines all stay.
+    """
+    return conform(
+        clean_lines(store.invoice_line),
+        "invoice_line_id BIGINT, invoice_id BIGINT, track_id BIGINT, unit_price DECIMAL(12,2), quantity INT",
+    )
+
+
+DEDUP_INVOICE_LINES_SQL = """
+SELECT * FROM (SELECT DISTINCT * FROM invoice_line)
+QUALIFY track_id IS NULL OR invoice_id IS NULL
+     OR row_number() OVER (PARTITION BY invoice_id, track_id ORDER BY invoice_line_id) = 1
+"""
+
+
 def duplicate_playlists(store: Store) -> DataFrame:
     """Playlist ids whose exact name repeats a lower-id playlist's, once per lower copy."""
     return conform(repeated_ids(store.playlist, ["name"], "playlist_id"), "playlist_id bigint")
