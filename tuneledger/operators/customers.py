@@ -20,6 +20,7 @@ from tuneledger.plans.frames import (
     lines_in,
     rank_first,
     running_order,
+    with_previous,
 )
 from tuneledger.sources.store import Store
 
@@ -660,15 +661,18 @@ def purchase_gap_stats(store: Store) -> DataFrame:
 
     Invoices are ordered by invoice_date, then invoice_id; a gap is the number
     of calendar days between consecutive invoices' dates. The mean needs no
-    ordering -- the gaps add up to last date minus first date -- and the
-    longest and latest gaps come from one window over (customer, date, id).
+    ordering -- the gaps add up to last date minus first date. The longest
+    and latest gaps need each invoice's predecessor, taken in one global
+    (customer, date, id) order that is range-partitioned, so a buyer with a
+    huge history is spread over many tasks rather than sorted in one.
     """
     invoices = known_invoices(store).select(
         "customer_id", "invoice_id", F.to_date("invoice_date").alias("day"), "invoice_date"
     )
-    order = Window.partitionBy("customer_id").orderBy("invoice_date", "invoice_id")
-    gaps = invoices.withColumn("gap", F.datediff("day", F.lag("day").over(order))).withColumn(
-        "_seq", F.row_number().over(order)
+    paired = with_previous(invoices, ["customer_id", "invoice_date", "invoice_id"], ["customer_id", "day"])
+    gaps = paired.withColumn(
+        "gap",
+        F.when(F.col("prev_customer_id") == F.col("customer_id"), F.datediff("day", "prev_day")),
     )
     out = (
         gaps.groupBy("customer_id")
@@ -677,7 +681,7 @@ def purchase_gap_stats(store: Store) -> DataFrame:
             F.min("day").alias("_first"),
             F.max("day").alias("_last"),
             F.max("gap").alias("max_gap_days"),
-            F.max_by("gap", "_seq").alias("last_gap_days"),
+            F.max_by("gap", F.struct("invoice_date", "invoice_id")).alias("last_gap_days"),
         )
         .filter(F.col("_n") >= 2)
         .withColumn("gaps", F.col("_n") - 1)

@@ -196,3 +196,30 @@ def running_order(
         )
         out = out.withColumn(running, F.col("_s_before") + F.sum(value).over(within))
     return out.drop("_pos", "_part", "_local", "_n_before", "_s_before")
+
+
+def with_previous(df: DataFrame, order: list[str], cols: list[str], prefix: str = "prev_") -> DataFrame:
+    """Add, for each row, the values of ``cols`` on the row before it in ``order``.
+
+    A ``lag`` over one global order without a single-partition window: the
+    rows are range-partitioned and sorted in parallel (``order`` must be a
+    total order), each sorted partition takes ``lag`` within itself, and the
+    first row of a partition takes the last row of the partition before it,
+    from a table with one row per partition. A key holding a large share of
+    the rows is spread over many range partitions instead of one task.
+    """
+    ordered = df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
+    ordered = ordered.withColumn("_part", F.shiftright("_pos", 33)).withColumn(
+        "_local", F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1))
+    )
+    within = Window.partitionBy("_part").orderBy("_local")
+    lagged = ordered.select("*", *[F.lag(c).over(within).alias(f"_lag_{c}") for c in cols])
+    lasts = ordered.groupBy("_part").agg(F.max_by(F.struct(*cols), "_local").alias("_last"))
+    # One row per partition: bounded by the partition count, not the data.
+    boundary = lasts.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_before"))
+    joined = lagged.join(F.broadcast(boundary), "_part")
+    first = F.col("_local") == 0
+    return joined.select(
+        *df.columns,
+        *[F.when(first, F.col(f"_before.{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"{prefix}{c}") for c in cols],
+    )
