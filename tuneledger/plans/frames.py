@@ -84,8 +84,14 @@ def invoice_customers(store: Store, country: str | None = None) -> DataFrame:
 
 
 def lines_in(store: Store, invoices: DataFrame) -> DataFrame:
-    """Cleaned lines of the given invoices, with line revenue."""
-    lines = store_lines(store).join(invoices.select("invoice_id"), "invoice_id", "left_semi")
+    """Cleaned lines of the given invoices, with line revenue.
+
+    Cleaning groups lines by invoice, so the invoice filter is applied to the
+    raw lines first: only the wanted invoices' lines are shuffled and
+    aggregated, and the aggregate reuses the join's partitioning by invoice_id.
+    """
+    wanted = store.invoice_line.join(invoices.select("invoice_id"), "invoice_id", "left_semi")
+    lines = wanted if store.lines_clean else clean_lines(wanted)
     return lines.withColumn("revenue", line_revenue())
 
 
