@@ -153,9 +153,10 @@ def test_upsert_merge_keeps_latest_row_across_restarts(spark, tmp_path):
     want = feed.groupBy("invoice_id").agg(F.max_by(F.struct(*feed.columns), "loaded_at").alias("r")).select("r.*")
 
     daily = str(tmp_path / "daily")
-    merge.upsert_invoices(spark, feed, daily, days_per_batch=200, max_batches=2)
-    merge.upsert_invoices(spark, feed, daily, days_per_batch=200)
-    applied_again = merge.upsert_invoices(spark, feed, daily, days_per_batch=200)
+    merge.upsert_invoices(spark, feed, daily, days_per_batch=200, max_batches=2, compact_every=3)
+    merge.upsert_invoices(spark, feed, daily, days_per_batch=200, compact_every=3)
+    assert merge.last_applied(spark, daily).base > 0
+    applied_again = merge.upsert_invoices(spark, feed, daily, days_per_batch=200, compact_every=3)
     assert applied_again == 0
     ok, why = same_rows(merge.read_current(spark, daily).collect(), want.collect())
     assert ok, why
@@ -171,6 +172,6 @@ def test_upsert_merge_day_by_day_on_a_small_feed(spark, tmp_path):
     target = str(tmp_path / "t")
     merge.upsert_invoices(spark, feed, target)
     days = feed.select(F.to_date("loaded_at")).distinct().count()
-    assert merge.last_applied(spark, target)[0] == days
+    assert merge.last_applied(spark, target).batch == days
     ok, why = same_rows(merge.read_current(spark, target).collect(), feed.collect())
     assert ok, why

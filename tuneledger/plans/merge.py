@@ -5,23 +5,33 @@ applied in day order. An incoming row replaces the stored row of its
 invoice_id only when its ``loaded_at`` is later, so the table always holds,
 per invoice_id, the row with the greatest ``loaded_at``.
 
-The target folder holds immutable versions (``v=<n>``) and a ledger of applied
-batches (``_ledger/batch=<n>``: the batch number, its days and the version it
-produced). A batch writes its new version first and its ledger row last, so a
-run that stops anywhere resumes after the last recorded batch, and a batch
-that was applied is never applied twice. The merge itself is one aggregate
-keyed by invoice_id -- ``max`` over a struct led by ``loaded_at`` --
-combined map-side, with no join and no sort of the whole table.
-
-Consecutive days may be merged as one batch (``days_per_batch``): because the
-newest ``loaded_at`` wins whatever the grouping, the final table is the same,
-and a backfill of years of history needs a handful of rewrites instead of
-one per day.
+The target folder is merge-on-read, so a daily batch costs the size of the
+batch, not of the table:
+
+* ``changes/batch=<n>`` holds batch n's rows (newest per invoice_id);
+* ``base/batch=<n>`` is a compacted copy of the whole table as of batch n,
+  written every ``compact_every`` batches;
+* ``_ledger/batch=<n>`` records each applied batch (its days and the newest
+  base at that point). It is written last, so a run that stops anywhere
+  resumes after the last recorded batch, and a batch that was applied is
+  never applied twice; rewriting a batch's folder replaces only its own
+  earlier attempt.
+
+Reading the current table takes the newest base plus the changes after it
+and keeps, per invoice_id, the row with the greatest ``loaded_at`` -- one
+aggregate keyed by invoice_id (``max`` over a struct led by ``loaded_at``),
+combined map-side, with no join.
+
+Consecutive days may be applied as one batch (``days_per_batch``): because
+the newest ``loaded_at`` wins whatever the grouping, the final table is the
+same, and a backfill of years needs a handful of batches instead of one per
+day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,26 +43,28 @@ from tuneledger.sources.schemas import STORE_TABLES, schema_of
 COLUMNS = [f.name for f in schema_of("invoice").fields]
 
 
-def _ledger(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{target}/_ledger")
-    except AnalysisException:
-        return None
+@dataclass(frozen=True)
+class Applied:
+    """The newest applied batch (0 when none), its last day and the newest base batch."""
+
+    batch: int
+    last_day: dt.date | None
+    base: int
 
 
-def last_applied(spark: SparkSession, target: str) -> tuple[int, dt.date | None, str | None]:
-    """(batch number, last day, version path) of the newest applied batch; (0, None, None) if none."""
-    ledger = _ledger(spark, target)
-    if ledger is None:
-        return 0, None, None
-    row = ledger.orderBy(F.col("batch").desc()).select("batch", "last_day", "version").first()
-    return row.batch, row.last_day, row.version
+def last_applied(spark: SparkSession, target: str) -> Applied:
+    """The ledger's newest entry."""
+    try:
+        ledger = spark.read.parquet(f"{target}/_ledger")
+    except AnalysisException:
+        return Applied(0, None, 0)
+    row = ledger.orderBy(F.col("batch").desc()).select("batch", "last_day", "base").first()
+    return Applied(row.batch, row.last_day, row.base)
 
 
-def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Per invoice_id, the row with the greatest loaded_at of ``current`` and ``incoming``."""
-    incoming = conform(incoming, STORE_TABLES["invoice"])
-    rows = incoming if current is None else conform(current, STORE_TABLES["invoice"]).unionByName(incoming)
+def merge_latest(rows: DataFrame) -> DataFrame:
+    """Per invoice_id, the row with the greatest loaded_at."""
+    rows = conform(rows, STORE_TABLES["invoice"])
     others = [c for c in COLUMNS if c not in ("invoice_id", "loaded_at")]
     return (
         rows.groupBy("invoice_id")
@@ -70,41 +82,57 @@ def pending_days(invoices: DataFrame, after: dt.date | None) -> list[dt.date]:
     return [r.day for r in days.orderBy("day").collect()]
 
 
+def _state_rows(spark: SparkSession, target: str, upto: int, base: int) -> DataFrame:
+    """Rows of the newest base and of the changes after it, up to batch ``upto``.
+
+    The changes are one scan of ``changes/`` pruned to the wanted batch
+    partitions (a folder of an unrecorded, interrupted batch is never read).
+    """
+    rows = spark.createDataFrame([], schema_of("invoice"))
+    if upto > base:
+        changes = spark.read.parquet(f"{target}/changes").filter(F.col("batch").between(base + 1, upto))
+        rows = rows.unionByName(conform(changes, STORE_TABLES["invoice"]))
+    if base:
+        rows = rows.unionByName(spark.read.schema(schema_of("invoice")).parquet(f"{target}/base/batch={base}"))
+    return rows
+
+
 def upsert_invoices(
     spark: SparkSession,
     invoices: DataFrame,
     target: str,
     days_per_batch: int = 1,
     max_batches: int | None = None,
+    compact_every: int = 30,
 ) -> int:
     """Apply the pending load days of ``invoices`` to ``target`` in day order.
 
     Returns the number of batches applied by this call. ``max_batches`` stops
-    early (the next call resumes after the last applied batch).
+    early (the next call resumes after the last applied batch). Every
+    ``compact_every`` batches the table is compacted into a new base.
     """
-    batch, last_day, version = last_applied(spark, target)
-    days = pending_days(invoices, last_day)
+    state = last_applied(spark, target)
+    batch, base = state.batch, state.base
+    days = pending_days(invoices, state.last_day)
     groups = [days[i : i + days_per_batch] for i in range(0, len(days), days_per_batch)]
     if max_batches is not None:
         groups = groups[:max_batches]
     for group in groups:
         first, last = group[0], group[-1]
-        incoming = invoices.filter(F.to_date("loaded_at").between(F.lit(first), F.lit(last)))
-        current = spark.read.parquet(version) if version else None
         batch += 1
-        version = f"{target}/v={batch}"
-        merge_latest(current, incoming).write.mode("overwrite").parquet(version)
-        ledger_row = spark.createDataFrame(
-            [(first, last, version)], "first_day DATE, last_day DATE, version STRING"
-        )
-        ledger_row.write.mode("overwrite").parquet(f"{target}/_ledger/batch={batch}")
+        incoming = invoices.filter(F.to_date("loaded_at").between(F.lit(first), F.lit(last)))
+        merge_latest(incoming).write.mode("overwrite").parquet(f"{target}/changes/batch={batch}")
+        if batch - base >= compact_every:
+            merge_latest(_state_rows(spark, target, batch, base)).write.mode("overwrite").parquet(
+                f"{target}/base/batch={batch}"
+            )
+            base = batch
+        entry = spark.createDataFrame([(first, last, base)], "first_day DATE, last_day DATE, base INT")
+        entry.write.mode("overwrite").parquet(f"{target}/_ledger/batch={batch}")
     return len(groups)
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
     """The target table as of its newest applied batch."""
-    _, _, version = last_applied(spark, target)
-    if version is None:
-        return spark.createDataFrame([], schema_of("invoice"))
-    return spark.read.schema(schema_of("invoice")).parquet(version).select(COLUMNS)
-
+    state = last_applied(spark, target)
+    return merge_latest(_state_rows(spark, target, state.batch, state.base))
