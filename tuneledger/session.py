@@ -52,3 +52,18 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     import uuid
 
     return f"{work_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The SparkContext's checkpoint folder, set to the shared work area when unset.
+
+    ``DataFrame.checkpoint()`` writes there; a cluster names it with
+    ``spark.checkpoint.dir``, which is used as it is.
+    """
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{work_root(spark)}/checkpoints"
+    context.setCheckpointDir(folder)
+    return folder
