@@ -1,8 +1,7 @@
 """Column expressions shared by the reports.
 
 All of these are built-in Spark expressions, so they stay inside whole-stage
-code generation; only :func:`fold_name` needs Python (an Arrow-batched pandas
-UDF), because Spark has no Unicode decomposition function.
+code generation.
 """
 
 from __future__ import annotations
@@ -10,10 +9,8 @@ from __future__ import annotations
 import datetime as dt
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 AsOf = str | dt.date | Column | None
 
@@ -94,21 +91,31 @@ def month_start(ts: str) -> Column:
     return F.trunc(F.to_date(F.col(ts)), "month")
 
 
-def _fold_one(value: str | None) -> str | None:
-    if value is None:
-        return None
-    decomposed = unicodedata.normalize("NFD", value.strip().casefold())
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+def _accent_map(blocks: tuple[tuple[int, int], ...]) -> tuple[str, str]:
+    """(accented letters, their base letters) of the given code point ranges.
+
+    Built by rule: a letter whose canonical decomposition (NFD) is a base
+    letter followed by combining marks maps to that base letter.
+    """
+    accented, plain = [], []
+    for start, end in blocks:
+        for code in range(start, end + 1):
+            letter = chr(code)
+            parts = unicodedata.normalize("NFD", letter)
+            if len(parts) > 1 and all(unicodedata.combining(ch) for ch in parts[1:]):
+                accented.append(letter)
+                plain.append(parts[0])
+    return "".join(accented), "".join(plain)
 
 
-@F.pandas_udf(StringType())
-def _fold_series(names: pd.Series) -> pd.Series:
-    return names.map(_fold_one, na_action="ignore")
+# Latin-1 Supplement, Latin Extended-A and -B, and Latin Extended Additional.
+_ACCENTED, _PLAIN = _accent_map(((0x00C0, 0x024F), (0x1E00, 0x1EFF)))
 
 
 def fold_name(col: str) -> Column:
     """Text compared without case, accents or surrounding white space.
 
-    Trims, folds case, decomposes (NFD) and drops combining marks.
+    Trims, lower-cases and replaces accented Latin letters by their base
+    letters -- all JVM-side, so the expression stays in generated code.
     """
-    return _fold_series(F.col(col))
+    return F.translate(F.lower(F.trim(F.col(col))), _ACCENTED, _PLAIN)
