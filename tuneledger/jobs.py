@@ -330,6 +330,18 @@ def load_store_snapshot(spark: SparkSession, source: str) -> DataFrame:
     return snapshot.load_store_snapshot(spark, source, new_work_dir(spark, "snapshot"))
 
 
+def delete_by_keys(spark: SparkSession, source: str) -> DataFrame:
+    """Invoice lines without the ids the duplicate audit lists, as a rewritten table."""
+    store = _store(spark, source)
+    keys = quality.duplicate_invoice_lines(store)
+    return snapshot.delete_by_keys(store.invoice_line, keys, "invoice_line_id", new_work_dir(spark, "delete_by_keys"))
+
+
+def add_column(spark: SparkSession, source: str) -> DataFrame:
+    """Albums with a new, empty release-year column."""
+    return snapshot.add_column(_store(spark, source).album, "Releaseyear")
+
+
 def clean_store_snapshot(spark: SparkSession, source: str) -> DataFrame:
     loaded = new_work_dir(spark, "snapshot")
     snapshot.load_store_snapshot(spark, source, loaded)
