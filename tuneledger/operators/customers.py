@@ -208,7 +208,7 @@ def _customer_track_units(store: Store) -> DataFrame:
 def customer_track_pick(store: Store) -> DataFrame:
     """Per buyer, units over all their tracks beside the lowest-id track bought.
 
-    The per-customer "top track" of the original analysis ranks tracks by the
+    The per-customer "top track" of the established report ranks tracks by the
     customer's grand total, which is the same for every track, so any track
     can come first; the lowest track id is the deterministic choice.
     """

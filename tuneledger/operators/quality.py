@@ -2,7 +2,7 @@
 referential integrity and header-to-line reconciliation.
 
 Fills are projections for display; they never change what the reports read.
-The duplicate audits reproduce the original self-join audit (a line repeated
+The duplicate audits reproduce the established self-join audit (a line repeated
 k times is listed k-1 times) without a self-join: copies are counted per key
 and id first, and a window over the distinct ids of one key yields how many
 lower rows each id has.
