@@ -175,3 +175,30 @@ def test_upsert_merge_day_by_day_on_a_small_feed(spark, tmp_path):
     assert merge.last_applied(spark, target).batch == days
     ok, why = same_rows(merge.read_current(spark, target).collect(), feed.collect())
     assert ok, why
+
+
+def test_redone_batches_read_their_newest_attempt(spark, tmp_path):
+    from tuneledger.sources.attempts import attempt_path, newest_attempts
+
+    target = str(tmp_path / "t")
+    # Made-up attempts: batch 1 written twice (the second is what counts), batch 2 once.
+    spark.createDataFrame([(1, "old")], "k INT, v STRING").write.parquet(attempt_path(target, 1))
+    spark.createDataFrame([(1, "new")], "k INT, v STRING").write.parquet(attempt_path(target, 1))
+    spark.createDataFrame([(2, "only")], "k INT, v STRING").write.parquet(attempt_path(target, 2))
+    rows = sorted((r.batch, r.k, r.v) for r in newest_attempts(spark.read.parquet(target)).collect())
+    assert rows == [(1, 1, "new"), (2, 2, "only")]
+
+
+def test_upsert_resumes_after_a_batch_stopped_before_its_ledger_entry(spark, tmp_path):
+    from tuneledger.sources.attempts import attempt_path
+
+    feed = _invoices(spark)
+    target = str(tmp_path / "t")
+    merge.upsert_invoices(spark, feed, target, days_per_batch=500, max_batches=1)
+    # A stopped run: batch 2's changes written (wrongly, from made-up rows) but not recorded.
+    junk = feed.limit(5).withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 9000 DAYS"))
+    junk.write.parquet(attempt_path(f"{target}/changes", 2))
+    merge.upsert_invoices(spark, feed, target, days_per_batch=500)
+    want = feed.groupBy("invoice_id").agg(F.max_by(F.struct(*feed.columns), "loaded_at").alias("r")).select("r.*")
+    ok, why = same_rows(merge.read_current(spark, target).collect(), want.collect())
+    assert ok, why

@@ -14,8 +14,11 @@ batch, not of the table:
 * ``_ledger/batch=<n>`` records each applied batch (its days and the newest
   base at that point). It is written last, so a run that stops anywhere
   resumes after the last recorded batch, and a batch that was applied is
-  never applied twice; rewriting a batch's folder replaces only its own
-  earlier attempt.
+  never applied twice.
+
+Each of these is written to a new attempt folder (``.../attempt=<t>``, see
+:mod:`tuneledger.sources.attempts`) and read as the newest attempt, so a
+batch redone after a stop never deletes what an earlier attempt wrote.
 
 Reading the current table takes the newest base plus the changes after it
 and keeps, per invoice_id, the row with the greatest ``loaded_at`` -- one
@@ -38,6 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tuneledger.plans.frames import conform
+from tuneledger.sources.attempts import attempt_path, newest_attempts
 from tuneledger.sources.schemas import STORE_TABLES, schema_of
 
 COLUMNS = [f.name for f in schema_of("invoice").fields]
@@ -55,7 +59,7 @@ class Applied:
 def last_applied(spark: SparkSession, target: str) -> Applied:
     """The ledger's newest entry."""
     try:
-        ledger = spark.read.parquet(f"{target}/_ledger")
+        ledger = newest_attempts(spark.read.parquet(f"{target}/_ledger"))
     except AnalysisException:
         return Applied(0, None, 0)
     row = ledger.orderBy(F.col("batch").desc()).select("batch", "last_day", "base").first()
@@ -91,9 +95,10 @@ def _state_rows(spark: SparkSession, target: str, upto: int, base: int) -> DataF
     rows = spark.createDataFrame([], schema_of("invoice"))
     if upto > base:
         changes = spark.read.parquet(f"{target}/changes").filter(F.col("batch").between(base + 1, upto))
-        rows = rows.unionByName(conform(changes, STORE_TABLES["invoice"]))
+        rows = rows.unionByName(conform(newest_attempts(changes), STORE_TABLES["invoice"]))
     if base:
-        rows = rows.unionByName(spark.read.schema(schema_of("invoice")).parquet(f"{target}/base/batch={base}"))
+        compacted = spark.read.parquet(f"{target}/base").filter(F.col("batch") == base)
+        rows = rows.unionByName(conform(newest_attempts(compacted), STORE_TABLES["invoice"]))
     return rows
 
 
@@ -121,14 +126,12 @@ def upsert_invoices(
         first, last = group[0], group[-1]
         batch += 1
         incoming = invoices.filter(F.to_date("loaded_at").between(F.lit(first), F.lit(last)))
-        merge_latest(incoming).write.mode("overwrite").parquet(f"{target}/changes/batch={batch}")
+        merge_latest(incoming).write.parquet(attempt_path(f"{target}/changes", batch))
         if batch - base >= compact_every:
-            merge_latest(_state_rows(spark, target, batch, base)).write.mode("overwrite").parquet(
-                f"{target}/base/batch={batch}"
-            )
+            merge_latest(_state_rows(spark, target, batch, base)).write.parquet(attempt_path(f"{target}/base", batch))
             base = batch
         entry = spark.createDataFrame([(first, last, base)], "first_day DATE, last_day DATE, base INT")
-        entry.write.mode("overwrite").parquet(f"{target}/_ledger/batch={batch}")
+        entry.write.parquet(attempt_path(f"{target}/_ledger", batch))
     return len(groups)
 
 
