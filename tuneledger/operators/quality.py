@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tuneledger.functions.columns import fold_name, line_revenue
 from tuneledger.operators.catalog import WITH_CLEAN
-from tuneledger.plans.frames import clean_lines, conform, running_order, store_lines
+from tuneledger.plans.frames import clean_lines, conform, count_before_within, store_lines
 from tuneledger.sources.schemas import STORE_TABLES, schema_of
 from tuneledger.sources.store import Store
 
@@ -89,18 +89,14 @@ def repeated_ids(df: DataFrame, keys: list[str], id_col: str) -> DataFrame:
 
     Equivalent to the self-join ``a.key = b.key AND a.id > b.id`` returning
     ``a.id``, but work is linear in the rows: copies are counted per (key, id),
-    a running count of copies in one global (key, id) order -- range-partitioned,
-    so a key shared by many rows spans many tasks -- gives the rows below each
-    id within its key, and the id is emitted (copies x rows below) times. Rows
+    a count of the copies before each id within its key, in one range-partitioned
+    (key, id) order so that a key shared by many rows spans many tasks, gives
+    the rows below each id, and the id is emitted (copies x rows below) times. Rows
     with a NULL key never pair.
     """
     known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     copies = df.filter(known).groupBy(*keys, id_col).agg(F.count(F.lit(1)).alias("_copies"))
-    ordered = running_order(copies, [F.col(k) for k in [*keys, id_col]], "_copies", "_pos", "_cum")
-    starts = ordered.groupBy(*keys).agg(F.min(F.col("_cum") - F.col("_copies")).alias("_start"))
-    counted = ordered.join(starts, keys).withColumn(
-        "_below", F.col("_cum") - F.col("_copies") - F.col("_start")
-    )
+    counted = count_before_within(copies, keys, id_col, "_copies", "_below")
     repeats = (F.col("_copies") * F.col("_below")).cast("int")
     return counted.filter(F.col("_below") > 0).select(
         F.explode(F.array_repeat(F.col(id_col), repeats)).alias(id_col)

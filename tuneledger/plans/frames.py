@@ -229,3 +229,43 @@ def with_previous(df: DataFrame, order: list[str], cols: list[str], prefix: str
         *df.columns,
         *[F.when(first, F.col(f"_before.{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"{prefix}{c}") for c in cols],
     )
+
+
+def count_before_within(df: DataFrame, keys: list[str], order: str, weight: str, out: str) -> DataFrame:
+    """Add ``out`` = sum of ``weight`` over earlier rows (by ``order``) with the same ``keys``.
+
+    Rows are range-partitioned and sorted by (keys, order), so a key holding
+    many rows spans several partitions instead of one task. Each partition
+    sums its own earlier rows of the key; a key that continues from earlier
+    partitions adds their trailing run of that key, taken from a table with
+    one row per partition (in key order, an earlier partition ending in the
+    key holds it only at its end, and those in between hold nothing else).
+    ``order`` must make the order total within a key.
+    """
+    ordered = df.orderBy(*keys, order).withColumn("_pos", F.monotonically_increasing_id())
+    ordered = ordered.withColumn("_part", F.shiftright("_pos", 33)).withColumn(
+        "_local", F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1))
+    )
+    key = F.struct(*keys)
+    earlier = Window.partitionBy("_part", *keys).orderBy("_local").rowsBetween(Window.unboundedPreceding, -1)
+    local = ordered.withColumn("_key", key).withColumn(
+        "_within", F.coalesce(F.sum(weight).over(earlier), F.lit(0))
+    )
+    # One row per partition: its first key, its last key and the size of its last key's run.
+    edges = local.groupBy("_part").agg(
+        F.min_by("_key", "_local").alias("_first"),
+        F.max_by(F.struct(F.col("_key").alias("k"), (F.col("_within") + F.col(weight)).alias("n")), "_local").alias(
+            "_last"
+        ),
+    )
+    starts = edges.select("_part", "_first")
+    ends = edges.select(F.col("_part").alias("_q"), F.col("_last.k").alias("_first"), F.col("_last.n").alias("_n"))
+    carry = (
+        starts.join(ends, "_first")
+        .filter(F.col("_q") < F.col("_part"))
+        .groupBy("_part", "_first")
+        .agg(F.sum("_n").alias("_carry"))
+    )
+    joined = local.join(F.broadcast(carry), "_part", "left")
+    carried = F.when(F.col("_key") == F.col("_first"), F.col("_carry")).otherwise(F.lit(0))
+    return joined.select(*df.columns, (F.col("_within") + F.coalesce(carried, F.lit(0))).alias(out))
