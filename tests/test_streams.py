@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tuneledger.plans import merge
-from tuneledger.sources.store import scan_table, table_path
+from tuneledger.sources.store import scan_table
 from tuneledger.streaming import invoices as streams
 
 from tests.compare import same_rows
