@@ -298,6 +298,10 @@ def purchase_affinity(spark: SparkSession, source: str) -> DataFrame:
     return baskets.purchase_affinity(_store(spark, source))
 
 
+def genre_affinity_by_country(spark: SparkSession, source: str) -> DataFrame:
+    return baskets.genre_affinity_by_country(_store(spark, source))
+
+
 def frequent_genre_sets(spark: SparkSession, source: str) -> DataFrame:
     return baskets.frequent_genre_sets(_store(spark, source))
 

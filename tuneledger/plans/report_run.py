@@ -82,6 +82,7 @@ CLEAN_REPORTS: dict[str, Report] = {
     "regional_churn_rate": _dated(lifecycle.regional_churn_rate),
     "customer_rfm_scores": _dated(lifecycle.customer_rfm_scores),
     "purchase_affinity": baskets.purchase_affinity,
+    "genre_affinity_by_country": baskets.genre_affinity_by_country,
     "frequent_genre_sets": baskets.frequent_genre_sets,
     "genre_association_rules": baskets.genre_association_rules,
     "approx_distinct_buyers_per_genre": sketches.approx_distinct_buyers_per_genre,
