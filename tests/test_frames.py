@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tuneledger.operators.quality import repeated_ids
-from tuneledger.plans.frames import with_previous
+from tuneledger.plans.frames import running_order, with_previous
 
 from tests.compare import same_rows
 
@@ -44,3 +44,28 @@ def test_repeated_ids_match_self_join(spark):
         assert ok, why
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_orders_hold_with_spare_columns_and_no_reuse(spark):
+    # Many range partitions, none merged, no shared exchange, and a column that only one use needs.
+    conf = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.exchange.reuse": "false",
+    }
+    before = {key: spark.conf.get(key) for key in conf}
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        df = spark.range(20_000).select(
+            "id", (F.col("id") % 97).alias("k"), F.rpad(F.col("id").cast("string"), 80, "x").alias("spare")
+        ).repartition(16)
+        order = Window.orderBy("k", "id")
+        placed = running_order(df, [F.col("k"), F.col("id")], "id", "position", "total")
+        want = df.select("id", F.row_number().over(order), F.sum("id").over(order))
+        assert same_rows(placed.select("id", "position", "total").collect(), want.collect())[0]
+        lagged = with_previous(df, ["k", "id"], ["id"]).select("id", "prev_id", "spare")
+        assert same_rows(lagged.collect(), df.select("id", F.lag("id").over(order), "spare").collect())[0]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

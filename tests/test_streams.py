@@ -177,6 +177,18 @@ def test_upsert_merge_day_by_day_on_a_small_feed(spark, tmp_path):
     assert ok, why
 
 
+def test_upsert_takes_rows_that_reach_an_applied_day_later(spark, tmp_path):
+    # Made-up extracts of one day: the second adds an invoice loaded in the evening.
+    day = _invoices(spark)
+    morning = day.limit(1).withColumn("invoice_id", F.lit(1).cast("long")).withColumn("loaded_at", F.expr("TIMESTAMP_NTZ '2024-05-01 08:00:00'"))
+    evening = day.limit(1).withColumn("invoice_id", F.lit(2).cast("long")).withColumn("loaded_at", F.expr("TIMESTAMP_NTZ '2024-05-01 20:00:00'"))
+    target = str(tmp_path / "same_day")
+    assert merge.upsert_invoices(spark, morning, target) == 1
+    assert merge.upsert_invoices(spark, morning.unionByName(evening), target) == 1
+    assert merge.upsert_invoices(spark, morning.unionByName(evening), target) == 0
+    assert {r.invoice_id for r in merge.read_current(spark, target).collect()} == {1, 2}
+
+
 def test_redone_batches_read_their_newest_attempt(spark, tmp_path):
     from tuneledger.sources.attempts import attempt_path, newest_attempts
 

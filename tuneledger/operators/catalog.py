@@ -75,23 +75,6 @@ def top_tracks(store: Store, billing_country: str = "USA", n: int = 10) -> DataF
     )
 
 
-TOP_TRACKS_SQL = WITH_CLEAN + """
-SELECT t.track_id, t.name AS track_name, SUM(l.quantity)::BIGINT AS total_sold,
-       g.name AS genre_name, ar.name AS artist_name, ar.artist_id
-FROM clean_lines l
-JOIN invoice i ON l.invoice_id = i.invoice_id
-JOIN store_customer c ON i.customer_id = c.customer_id
-JOIN track t ON l.track_id = t.track_id
-JOIN album a ON t.album_id = a.album_id
-JOIN artist ar ON a.artist_id = ar.artist_id
-JOIN genre g ON t.genre_id = g.genre_id
-WHERE i.billing_country = 'USA'
-GROUP BY t.track_id, t.name, g.name, ar.name, ar.artist_id
-ORDER BY total_sold DESC, t.track_id
-LIMIT 10
-"""
-
-
 def genre_sales_share(store: Store, country: str = "USA") -> DataFrame:
     """Line revenue per genre in one market and its share of the market total.
 
@@ -321,21 +304,6 @@ def track_popularity(store: Store) -> DataFrame:
     )
 
 
-TRACK_POPULARITY_SQL = WITH_CLEAN + """
-SELECT g.name AS genre_name, a.title AS album_name, ar.name AS artist_name,
-       COUNT(*)::BIGINT AS purchase,
-       DENSE_RANK() OVER (ORDER BY COUNT(*) DESC)::INTEGER AS ranking
-FROM clean_lines l
-JOIN invoice i ON l.invoice_id = i.invoice_id
-JOIN store_customer c ON i.customer_id = c.customer_id
-JOIN track t ON l.track_id = t.track_id
-JOIN album a ON t.album_id = a.album_id
-JOIN artist ar ON a.artist_id = ar.artist_id
-JOIN genre g ON t.genre_id = g.genre_id
-GROUP BY g.name, a.title, t.name, ar.name
-"""
-
-
 def album_promotion_picks(
     store: Store, country: str = "USA", n: int = 3, candidates: DataFrame | None = None
 ) -> DataFrame:

@@ -52,18 +52,18 @@ def sql_buyer_mean(total: str, count: str) -> str:
 def buyer_totals(store: Store) -> DataFrame:
     """One row per buyer: invoices, spend, first and last invoice_date.
 
-    Only invoices whose customer exists. A partial aggregate runs before the
-    shuffle, so a customer who buys all the time costs no more than others.
+    Only invoices whose customer exists. Invoices are added up before they meet
+    the customers, so a customer who buys all the time costs no more than others.
     """
     return (
-        known_invoices(store)
-        .groupBy("customer_id")
+        store.invoice.groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("invoices"),
             F.sum("total").alias("spend"),
             F.min("invoice_date").alias("first_purchase"),
             F.max("invoice_date").alias("last_purchase"),
         )
+        .join(store.store_customer.select("customer_id"), "customer_id", "left_semi")
     )
 
 

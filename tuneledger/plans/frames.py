@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tuneledger.functions.columns import line_revenue
+from tuneledger.session import ensure_checkpoint_dir
 from tuneledger.sources.schemas import flat_schema
 from tuneledger.sources.store import Store
 
@@ -43,20 +44,16 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
     Runs as one hash aggregate keyed by (invoice_id, track_id), with the line id
     added to the key for NULL-key lines so that only their identical copies meet.
-    ``min`` over a struct led by the id picks the lowest line and is combined
-    map-side, so a heavily repeated key never gathers in one task.
+    It is combined map-side, so a heavily repeated key never gathers in one task,
+    and its rows stay partitioned for a join on the same keys.
     """
-    other = [c for c in lines.columns if c != "invoice_line_id"]
+    keys = ["invoice_id", "track_id"]
     loose = F.col("invoice_id").isNull() | F.col("track_id").isNull()
-    keep = F.min(F.struct("invoice_line_id", *other)).alias("line")
+    others = [c for c in lines.columns if c not in ("invoice_line_id", *keys)]
     return (
-        lines.groupBy(
-            F.col("invoice_id").alias("_inv"),
-            F.col("track_id").alias("_trk"),
-            F.when(loose, F.col("invoice_line_id")).alias("_dup"),
-        )
-        .agg(keep)
-        .select(*[F.col(f"line.{c}").alias(c) for c in lines.columns])
+        lines.groupBy(*keys, F.when(loose, F.col("invoice_line_id")).alias("_loose"))
+        .agg(F.min("invoice_line_id").alias("invoice_line_id"), *[F.min_by(c, "invoice_line_id").alias(c) for c in others])
+        .select(*lines.columns)
     )
 
 
@@ -120,6 +117,23 @@ def with_album(track_frame: DataFrame, store: Store) -> DataFrame:
     return track_frame.join(tracks, "track_id").join(albums, "album_id")
 
 
+def in_order(df: DataFrame, *order: Column | str) -> DataFrame:
+    """``df`` sorted, with ``_part`` (its range partition) and ``_local`` (its place there, from 0).
+
+    The rows are written to the checkpoint folder, because callers use them
+    twice: were they sorted anew for each use, the partitions' bounds, and
+    with them the places, could differ.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    placed = df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
+    return (
+        placed.withColumn("_part", F.shiftright("_pos", 33))
+        .withColumn("_local", F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1)))
+        .drop("_pos")
+        .checkpoint()
+    )
+
+
 def dense_rank_desc(df: DataFrame, value: str, rank: str, *within: str) -> DataFrame:
     """Add ``rank`` = 1 + number of distinct greater ``value`` (within groups).
 
@@ -138,14 +152,7 @@ def dense_rank_desc(df: DataFrame, value: str, rank: str, *within: str) -> DataF
 
 def _global_dense_rank(values: DataFrame, value: str, rank: str) -> DataFrame:
     distinct = values.filter(F.col(value).isNotNull()).distinct()
-    ordered = distinct.orderBy(F.col(value).desc()).withColumn(
-        "_pos", F.monotonically_increasing_id()
-    )
-    ordered = ordered.select(
-        value,
-        F.shiftright("_pos", 33).alias("_part"),
-        F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1)).alias("_local"),
-    )
+    ordered = in_order(distinct, F.col(value).desc())
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
@@ -175,10 +182,7 @@ def running_order(
     The per-partition table has one row per partition, so broadcasting it is
     bounded by the partition count.
     """
-    ordered = df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
-    ordered = ordered.withColumn("_part", F.shiftright("_pos", 33)).withColumn(
-        "_local", F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1))
-    )
+    ordered = in_order(df, *order)
     stats = [F.count(F.lit(1)).alias("_n")]
     if value is not None:
         stats.append(F.sum(value).alias("_s"))
@@ -201,7 +205,7 @@ def running_order(
             Window.unboundedPreceding, Window.currentRow
         )
         out = out.withColumn(running, F.col("_s_before") + F.sum(value).over(within))
-    return out.drop("_pos", "_part", "_local", "_n_before", "_s_before")
+    return out.drop("_part", "_local", "_n_before", "_s_before")
 
 
 def with_previous(df: DataFrame, order: list[str], cols: list[str], prefix: str = "prev_") -> DataFrame:
@@ -214,10 +218,7 @@ def with_previous(df: DataFrame, order: list[str], cols: list[str], prefix: str
     from a table with one row per partition. A key holding a large share of
     the rows is spread over many range partitions instead of one task.
     """
-    ordered = df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
-    ordered = ordered.withColumn("_part", F.shiftright("_pos", 33)).withColumn(
-        "_local", F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1))
-    )
+    ordered = in_order(df, *order)
     within = Window.partitionBy("_part").orderBy("_local")
     lagged = ordered.select("*", *[F.lag(c).over(within).alias(f"_lag_{c}") for c in cols])
     lasts = ordered.groupBy("_part").agg(F.max_by(F.struct(*cols), "_local").alias("_last"))
@@ -242,10 +243,7 @@ def count_before_within(df: DataFrame, keys: list[str], order: str, weight: str,
     key holds it only at its end, and those in between hold nothing else).
     ``order`` must make the order total within a key.
     """
-    ordered = df.orderBy(*keys, order).withColumn("_pos", F.monotonically_increasing_id())
-    ordered = ordered.withColumn("_part", F.shiftright("_pos", 33)).withColumn(
-        "_local", F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1))
-    )
+    ordered = in_order(df, *keys, order)
     key = F.struct(*keys)
     earlier = Window.partitionBy("_part", *keys).orderBy("_local").rowsBetween(Window.unboundedPreceding, -1)
     local = ordered.withColumn("_key", key).withColumn(

@@ -11,8 +11,8 @@ batch, not of the table:
 * ``changes/batch=<n>`` holds batch n's rows (newest per invoice_id);
 * ``base/batch=<n>`` is a compacted copy of the whole table as of batch n,
   written every ``compact_every`` batches;
-* ``_ledger/batch=<n>`` records each applied batch (its days and the newest
-  base at that point). It is written last, so a run that stops anywhere
+* ``_ledger/batch=<n>`` records each applied batch (a row for each of its days,
+  and the newest base at that point). It is written last, so a run that stops anywhere
   resumes after the last recorded batch, and a batch that was applied is
   never applied twice.
 
@@ -49,10 +49,10 @@ COLUMNS = [f.name for f in schema_of("invoice").fields]
 
 @dataclass(frozen=True)
 class Applied:
-    """The newest applied batch (0 when none), its last day and the newest base batch."""
+    """The newest applied batch (0 when none), the newest ``loaded_at`` in it and the newest base batch."""
 
     batch: int
-    last_day: dt.date | None
+    loaded_to: dt.datetime | None
     base: int
 
 
@@ -62,8 +62,8 @@ def last_applied(spark: SparkSession, target: str) -> Applied:
         ledger = newest_attempts(spark.read.parquet(f"{target}/_ledger"))
     except AnalysisException:
         return Applied(0, None, 0)
-    row = ledger.orderBy(F.col("batch").desc()).select("batch", "last_day", "base").first()
-    return Applied(row.batch, row.last_day, row.base)
+    row = ledger.orderBy(F.col("batch").desc(), F.col("day").desc()).select("batch", "loaded_to", "base").first()
+    return Applied(row.batch, row.loaded_to, row.base)
 
 
 def merge_latest(rows: DataFrame) -> DataFrame:
@@ -78,12 +78,10 @@ def merge_latest(rows: DataFrame) -> DataFrame:
     )
 
 
-def pending_days(invoices: DataFrame, after: dt.date | None) -> list[dt.date]:
-    """Load days not yet applied, ascending (one value per calendar day)."""
-    days = invoices.select(F.to_date("loaded_at").alias("day")).distinct()
-    if after is not None:
-        days = days.filter(F.col("day") > F.lit(after))
-    return [r.day for r in days.orderBy("day").collect()]
+def pending_days(invoices: DataFrame) -> list[tuple[dt.date, dt.datetime]]:
+    """Load days and the newest ``loaded_at`` of each, ascending (one row per calendar day)."""
+    days = invoices.groupBy(F.to_date("loaded_at").alias("day")).agg(F.max("loaded_at").alias("loaded_to"))
+    return [(r.day, r.loaded_to) for r in days.orderBy("day").collect()]
 
 
 def _state_rows(spark: SparkSession, target: str, upto: int, base: int) -> DataFrame:
@@ -118,19 +116,23 @@ def upsert_invoices(
     """
     state = last_applied(spark, target)
     batch, base = state.batch, state.base
-    days = pending_days(invoices, state.last_day)
+    # A later extract may add rows to a day that was applied already, so progress is a time, not a day.
+    if state.loaded_to is not None:
+        invoices = invoices.filter(F.col("loaded_at") > F.lit(state.loaded_to))
+    days = pending_days(invoices)
     groups = [days[i : i + days_per_batch] for i in range(0, len(days), days_per_batch)]
     if max_batches is not None:
         groups = groups[:max_batches]
     for group in groups:
-        first, last = group[0], group[-1]
+        first, last = group[0][0], group[-1][0]
         batch += 1
         incoming = invoices.filter(F.to_date("loaded_at").between(F.lit(first), F.lit(last)))
         merge_latest(incoming).write.parquet(attempt_path(f"{target}/changes", batch))
         if batch - base >= compact_every:
             merge_latest(_state_rows(spark, target, batch, base)).write.parquet(attempt_path(f"{target}/base", batch))
             base = batch
-        entry = spark.createDataFrame([(first, last, base)], "first_day DATE, last_day DATE, base INT")
+        applied = [(day, loaded_to, base) for day, loaded_to in group]
+        entry = spark.createDataFrame(applied, "day DATE, loaded_to TIMESTAMP_NTZ, base INT")
         entry.write.parquet(attempt_path(f"{target}/_ledger", batch))
     return len(groups)
 
