@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -125,10 +126,44 @@ def test_toxicity_learns_the_marking_words(spark):
 def test_scores_prefer_the_target_language(spark):
     rng = random.Random(11)
     styles = [[prose(rng, 1) for _ in range(200)] for _ in range(2)]
-    rows = [(i, " ".join(rng.choices(styles[i % 2], k=100)), i % 2 == 0 and i < 200) for i in range(300)] + [(None, None, False), (900, "", True)]
-    scores = {r.doc_id: r.score for r in lm_scoring.score(spark.createDataFrame(rows, "doc_id long, text string, target boolean")).collect()}
+    texts = [(i, " ".join(rng.choices(styles[i % 2], k=100))) for i in range(300)] + [*ODD, (5, None), (7, "twice")]
+    documents = table(spark, texts)
+    targets = spark.createDataFrame([(i,) for i in [*range(0, 200, 2), 0, 900, None, 12345]], "doc_id long")
+    rows = lm_scoring.score(documents, targets).collect()
+    assert sorted(r.doc_id or -1 for r in rows) == sorted(i or -1 for i, _ in texts)
+    scores = {r.doc_id: r.score for r in rows if r.n_words == 100}
     assert min(scores[i] for i in range(200, 300, 2)) > max(scores[i] for i in range(201, 300, 2))
-    assert scores[None] == 0 and scores[900] == 0
+    assert all(r.score == 0 for r in rows if not r.n_words)
+    # Counts that meet across many chunks judge as those of a single chunk do.
+    split = lm_scoring.score(documents, targets, chunk_chars=5000).collect()
+    order = lambda r: (r.doc_id or -1, r.n_words, r.score)
+    for one, other in zip(sorted(rows, key=order), sorted(split, key=order)):
+        assert (one.doc_id, one.n_words) == (other.doc_id, other.n_words) and abs(one.score - other.score) < 1e-9
+    assert {r.score for r in lm_scoring.score(documents, targets.limit(0)).collect()} == {0.0}
+
+
+def test_scores_equal_direct_counts(spark):
+    rng = random.Random(12)
+    texts = [(i, " ".join(rng.choices("abcdefghij", k=rng.randint(1, 30)))) for i in range(40)]
+    chosen = set(range(0, 40, 3))
+    bigrams = lambda words: list(zip(words, words[1:]))
+    found = lm_scoring.score(table(spark, texts), spark.createDataFrame([(i,) for i in chosen], "doc_id long"), chunk_chars=100)
+    scores = {r.doc_id: r.score for r in found.collect()}
+    size = sum(len(text.split()) for i, text in texts if i in chosen)
+    for doc_id, text in texts:
+        losses = []
+        for members in (chosen, range(40)):
+            rest = [other.split() for i, other in texts if i in members and i != doc_id]
+            scale = size / sum(map(len, rest))
+            single = Counter(word for words in rest for word in words)
+            double = Counter(pair for words in rest for pair in bigrams(words))
+            loss = 0
+            for before, word in zip([None, *text.split()], text.split()):
+                follows = double[before, word] * scale / (single[before] * scale + 1)
+                alone = (single[word] * scale + lm_scoring.SMOOTHING) / (size + lm_scoring.UNSEEN)
+                loss -= np.log(lm_scoring.PAIR_WEIGHT * min(follows, 1) + (1 - lm_scoring.PAIR_WEIGHT) * alone)
+            losses.append(loss / len(text.split()))
+        assert abs(scores[doc_id] - (losses[1] - losses[0])) < 1e-9
 
 
 def test_empty_tables(spark):
@@ -139,4 +174,5 @@ def test_empty_tables(spark):
     assert decontaminate.find_leaks(empty, benchmark).count() == 0
     assert licenses.scan(empty).count() == 0
     assert bpe.encode_documents(empty, bpe.tokenizer_file()).count() == 0
+    assert lm_scoring.score(empty, empty).count() == 0
     assert toxicity.score(empty, *toxicity.train(empty, spark.createDataFrame([], "doc_id long, label int"))).count() == 0

@@ -1,115 +1,147 @@
 """Cross-entropy difference between a target and a background language model.
 
-Both are interpolated bigram models over one hashed vocabulary, counted over
+Both are interpolated bigram models over one shared vocabulary, counted over
 all documents and brought to the same number of tokens. A document scores the
 mean loss of its tokens under the background model minus that under the target
 model: the higher, the more it reads like the target. A document's own words
 are taken out of the counts that judge it.
+
+The models grow with the corpus, so no worker holds them whole. Documents lie
+in chunks of bounded size. Each chunk sends its distinct n-grams with their
+counts to buckets, which add them up and tell each chunk the totals of the
+n-grams it shares with others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneledger.llm.text import read_table
 
-#: Places of the shared vocabulary and of its word pairs; both models fit any worker, whatever the input.
-WORD_BITS, PAIR_BITS = 17, 19
-PLACES = (1 << WORD_BITS) + (1 << PAIR_BITS)
+CHUNK_CHARS = 8_000_000
 PAIR_WEIGHT = 0.6
 SMOOTHING = 0.1
-
-
-def _places(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Vocabulary place of each word, and place of each word with the one before it."""
-    words = text.lower().split()
-    if not words:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    hashes = pd.util.hash_array(np.array(words, object), categorize=False)
-    pairs = np.append(np.uint64(0), hashes[:-1]) * np.uint64(0x9E3779B97F4A7C15) + hashes * np.uint64(0xC2B2AE3D27D4EB4F)
-    return (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64), (1 << WORD_BITS) + (pairs >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
-
-
-def count_ngrams(documents: DataFrame) -> DataFrame:
-    """Counts over ``documents`` (text, target): ``place``, ``target`` and ``background`` occurrences.
-
-    Every task adds up its documents first and sends each place once.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, PLACES), np.int64)
-        for batch in batches:
-            for text, target in zip(batch.column("text"), batch.column("target").to_pylist()):
-                for places in _places(text.as_py() or ""):
-                    np.add.at(totals[1], places, 1)
-                    if target:
-                        np.add.at(totals[0], places, 1)
-        used = np.flatnonzero(totals[1])
-        for part in np.array_split(used, len(used) // 50_000 + 1):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part), pa.array(totals[0, part]), pa.array(totals[1, part])], ["place", "target", "background"]
-            )
-
-    counted = documents.select("text", "target").mapInArrow(count, "place long, target long, background long")
-    return counted.groupBy("place").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-def score(documents: DataFrame) -> DataFrame:
-    """doc_id, ``n_words`` and ``score`` per row of ``documents`` (doc_id, text, target boolean).
-
-    Texts without words score 0, as does everything if there is no target document.
+#: Tokens' worth of probability that both models keep for words they have not seen.
+UNSEEN = 10_000
+#: N-grams are known by hashes of so many bits, counted from 1; number 0 stands for "any word".
+KEY_BITS = 47
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers byte plane by byte plane, so that the zeros of small ones compress well in a shuffle."""
+    return np.ascontiguousarray(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def _packed_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """Ascending keys as gaps, then their target and overall counts."""
+    return _pack(np.diff(keys, prepend=0)), _pack(counts[0]), _pack(counts[1])
+
+
+def _unpacked_counts(rows: pd.DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
+    """The keys of each row, and the counts of all rows side by side."""
+    keys = [np.cumsum(_unpack(gaps)) for gaps in rows["gaps"]]
+    return keys, np.array([np.concatenate([_unpack(part) for part in rows[column]]) for column in ("target", "overall")])
+
+
+class _Chunk:
+    """The n-grams of a chunk: ``keys``, their ``counts`` (target, overall), and the ``places`` of every word and pair in them."""
+
+    def __init__(self, rows: pd.DataFrame, targets: pd.Series) -> None:
+        words = [text.lower().split() if isinstance(text, str) else [] for text in rows["text"]]
+        self.sizes = np.array([len(own) for own in words], np.int64)
+        self.document = np.repeat(np.arange(len(words)), self.sizes)
+        self.first = np.diff(self.document, prepend=-1) > 0
+        self.in_target = (rows["doc_id"].isin(targets.dropna()) & rows["doc_id"].notna()).to_numpy(bool)[self.document]
+        hashes = pd.util.hash_array(np.array([word for own in words for word in own], object), categorize=False)
+        before = np.where(self.first, np.uint64(0), np.roll(hashes, 1))
+        pairs = before * np.uint64(0x9E3779B97F4A7C15) + hashes * np.uint64(0xC2B2AE3D27D4EB4F)
+        found = (np.concatenate([hashes, pairs]) >> np.uint64(64 - KEY_BITS)).astype(np.int64) + 1
+        keys, places = np.unique(found, return_inverse=True)
+        self.keys = np.append(0, keys)
+        self.places = places.reshape(2, -1) + 1
+        self.counts = np.array(
+            [np.bincount(self.places[:, kept].ravel(), minlength=len(self.keys)) for kept in (self.in_target, slice(None))]
+        )
+        self.counts[:, 0] = self.in_target.sum(), len(hashes)
+
+    def scores(self, totals: np.ndarray) -> np.ndarray:
+        """Mean loss difference of each document under the ``totals`` of the chunk's keys."""
+        if not totals[0, 0]:
+            return np.zeros(len(self.sizes))
+        _, group, number = np.unique(self.document * len(self.keys) + self.places, return_inverse=True, return_counts=True)
+        own = number[group].reshape(self.places.shape)
+        losses = []
+        for model, held in zip(totals, (self.in_target, True)):
+            # Both models count as if they had the target's number of tokens.
+            scale = totals[0, 0] / np.maximum(model[0] - held * self.sizes[self.document], 1)
+            word, pair = (model[self.places] - held * own) * scale
+            follows = np.where(self.first, 0, pair / (np.roll(word, 1) + 1))
+            alone = (word + SMOOTHING) / (totals[0, 0] + UNSEEN)
+            losses.append(-np.log(PAIR_WEIGHT * np.minimum(follows, 1) + (1 - PAIR_WEIGHT) * alone))
+        return np.bincount(self.document, losses[1] - losses[0], len(self.sizes)) / np.maximum(self.sizes, 1)
+
+
+def score(documents: DataFrame, targets: DataFrame, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+    """doc_id, ``n_words`` and ``score`` per row of ``documents`` (doc_id, text); ``targets`` (doc_id) names the target documents.
+
+    Texts without words score 0, as does everything if there is no target
+    document. Rows without an id are background. Rows that share an id are
+    scored each for itself.
     """
-    # At most PLACES rows of three numbers, whatever the input.
-    counts = count_ngrams(documents).toPandas()
-    totals = np.zeros((2, PLACES))
-    totals[0, counts["place"]], totals[1, counts["place"]] = counts["target"], counts["background"]
-    shared = documents.sparkSession.sparkContext.broadcast(totals)
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = shared.value
-        sizes = models[:, : 1 << WORD_BITS].sum(axis=1)
-        for batch in batches:
-            lengths, scores = [], []
-            for text, target in zip(batch.column("text"), batch.column("target").to_pylist()):
-                words, pairs = _places(text.as_py() or "")
-                lengths.append(len(words))
-                if not len(words) or not sizes[0]:
-                    scores.append(0.0)
-                    continue
-                losses = []
-                before = np.append(words[:1], words[:-1])
-                own = []
-                for places in (words, before, pairs):
-                    _, inverse, number = np.unique(places, return_inverse=True, return_counts=True)
-                    own.append(number[inverse])
-                for model, size in zip(models, sizes):
-                    held = 1 if model is models[1] or target else 0
-                    # Both models count as if they had the target's number of tokens.
-                    rest = max(size - held * len(words), 1)
-                    scale = max(sizes[0], 1) / rest
-                    word, context, pair = (
-                        np.maximum(model[places] - held * mine, 0) * scale for places, mine in zip((words, before, pairs), own)
-                    )
-                    single = (word + SMOOTHING) / (sizes[0] + SMOOTHING * (1 << WORD_BITS))
-                    losses.append(-np.log(PAIR_WEIGHT * np.minimum(pair / (context + 1), 1) + (1 - PAIR_WEIGHT) * single))
-                scores.append(float((losses[1] - losses[0]).mean()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(lengths, pa.int64()), pa.array(scores, pa.float64())], ["doc_id", "n_words", "score"]
-            )
-
-    return documents.select(F.col("doc_id").cast("long"), "text", "target").mapInArrow(
-        apply, "doc_id long, n_words long, score double"
-    )
+    chars = documents.agg(F.sum(F.length("text")).alias("chars")).first()["chars"] or 0
+    chunks = int(chars // chunk_chars) + 1
+    doc_id = F.col("doc_id").cast("long")
+    chunk = F.pmod(F.xxhash64(doc_id), F.lit(chunks)).cast("int")
+    spread = F.when(doc_id.isNull(), F.pmod(F.xxhash64("text"), F.lit(chunks)).cast("int")).otherwise(chunk)
+    texts = documents.select(spread.alias("chunk"), doc_id.alias("doc_id"), "text").groupBy("chunk")
+    wanted = targets.where("doc_id IS NOT NULL").select(chunk.alias("chunk"), doc_id.alias("doc_id")).distinct()
+
+    def send(rows: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        sent = []
+        if len(rows):
+            own = _Chunk(rows, wanted["doc_id"])
+            edges = np.searchsorted(own.keys, [(i << KEY_BITS) // chunks for i in range(1, chunks)])
+            for bucket, (a, b) in enumerate(zip([0, *edges], [*edges, len(own.keys)])):
+                if b > a:
+                    sent.append((bucket, rows["chunk"].iloc[0], *_packed_counts(own.keys[a:b], own.counts[:, a:b])))
+        return pd.DataFrame(sent, columns=["bucket", "chunk", "gaps", "target", "overall"])
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        parts, counts = _unpacked_counts(rows)
+        keys, place, holders = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+        totals = np.array([np.bincount(place, each, len(keys)) for each in counts])
+        told = []
+        for chunk, own in zip(rows["chunk"], np.split(place, np.cumsum([len(part) for part in parts])[:-1])):
+            shared = own[holders[own] > 1]
+            if len(shared):
+                told.append((chunk, None, *_packed_counts(keys[shared], totals[:, shared])))
+        return pd.DataFrame(told, columns=["chunk", "doc_id", "gaps", "target", "overall"])
+
+    def judge(rows: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
+        if not len(rows):
+            return pd.DataFrame({"doc_id": [], "n_words": [], "score": []})
+        own = _Chunk(rows, told["doc_id"])
+        totals = own.counts.astype(np.float64)
+        told = told[told["gaps"].notna()]
+        if len(told):
+            keys, counts = _unpacked_counts(told)
+            totals[:, np.searchsorted(own.keys, np.concatenate(keys))] = counts
+        return pd.DataFrame({"doc_id": rows["doc_id"], "n_words": own.sizes, "score": own.scores(totals)})
+
+    counts = "gaps binary, target binary, overall binary"
+    sent = texts.cogroup(wanted.groupBy("chunk")).applyInPandas(send, f"bucket int, chunk int, {counts}")
+    totals = sent.groupBy("bucket").applyInPandas(add_up, f"chunk int, doc_id long, {counts}")
+    told = totals.unionByName(wanted, allowMissingColumns=True)
+    return texts.cogroup(told.groupBy("chunk")).applyInPandas(judge, "doc_id long, n_words long, score double")
 
 
 def document_scores(spark: SparkSession, source: str) -> DataFrame:
     """How much every row of ``documents`` reads like the documents that ``labels`` call good."""
-    good = read_table(spark, source, "labels").where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
-    documents = read_table(spark, source, "documents").select("doc_id", "text")
-    return score(documents.join(good, "doc_id", "left").select("doc_id", "text", F.col("good").isNotNull().alias("target")))
+    return score(read_table(spark, source, "documents"), read_table(spark, source, "labels").where("quality = 1"))
