@@ -112,8 +112,8 @@ def test_customer_last_purchase_equals_batch_aggregate(spark, arrivals, tmp_path
     work = str(tmp_path)
     args = (spark, arrivals["invoice"], f"{work}/customers", f"{work}/ckpt")
     if stop_after:
-        streams.customer_last_purchase(*args, files_per_batch=1, max_batches=stop_after)
-    streams.customer_last_purchase(*args, files_per_batch=1)
+        streams.customer_last_purchase(*args, files_per_batch=1, max_batches=stop_after, compact_every=2)
+    streams.customer_last_purchase(*args, files_per_batch=1, compact_every=2)
     got = streams.read_customer_last_purchase(spark, f"{work}/customers")
     want = (
         _invoices(spark)

@@ -7,7 +7,9 @@ code generation.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import unicodedata
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,31 +93,30 @@ def month_start(ts: str) -> Column:
     return F.trunc(F.to_date(F.col(ts)), "month")
 
 
-def _accent_map(blocks: tuple[tuple[int, int], ...]) -> tuple[str, str]:
-    """(accented letters, their base letters) of the given code point ranges.
+@cache
+def _accent_map() -> tuple[str, str]:
+    """(accented letters, their base letters) of all scripts.
 
-    Built by rule: a letter whose canonical decomposition (NFD) is a base
-    letter followed by combining marks maps to that base letter.
+    Built by rule: a letter whose canonical decomposition (NFD) is one
+    character followed by nothing but combining marks maps to that character.
     """
     accented, plain = [], []
-    for start, end in blocks:
-        for code in range(start, end + 1):
-            letter = chr(code)
-            parts = unicodedata.normalize("NFD", letter)
-            if len(parts) > 1 and all(unicodedata.combining(ch) for ch in parts[1:]):
-                accented.append(letter)
-                plain.append(parts[0])
+    for letter in map(chr, range(0xC0, sys.maxunicode + 1)):
+        parts = unicodedata.normalize("NFD", letter)
+        if parts != letter and all(unicodedata.category(mark).startswith("M") for mark in parts[1:]):
+            accented.append(letter)
+            plain.append(parts[0])
     return "".join(accented), "".join(plain)
 
 
-# Latin-1 Supplement, Latin Extended-A and -B, and Latin Extended Additional.
-_ACCENTED, _PLAIN = _accent_map(((0x00C0, 0x024F), (0x1E00, 0x1EFF)))
-
-
 def fold_name(col: str) -> Column:
     """Text compared without case, accents or surrounding white space.
 
-    Trims, lower-cases and replaces accented Latin letters by their base
-    letters -- all JVM-side, so the expression stays in generated code.
+    Letters lose their accents whether these are part of the letter or
+    separate marks. Upper-casing first makes spellings that differ only in
+    case equal ('Straße', 'STRASSE'). All of it runs JVM-side. Korean
+    syllables spelled as single jamo stay apart from composed ones.
     """
-    return F.translate(F.lower(F.trim(F.col(col))), _ACCENTED, _PLAIN)
+    # Marks go between the two case changes, as Spark reduces lower(upper(x)) to lower(x).
+    bare = F.regexp_replace(F.upper(F.translate(F.col(col), *_accent_map())), r"\p{M}+", "")
+    return F.regexp_replace(F.lower(bare), r"^[\s\p{Z}\x85]+|[\s\p{Z}\x85]+$", "")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneledger.functions.columns import extract_close
-from tuneledger.operators import baskets, catalog, customers, hierarchy, lifecycle, quality, sketches
+from tuneledger.operators import baskets, catalog, customers, hierarchy, lifecycle, models, quality, recommend, sketches
 from tuneledger.sources.snapshot import clean_store_snapshot, load_store_snapshot, open_cleaned_store, open_snapshot
 from tuneledger.sources.store import Store
 
@@ -96,6 +96,14 @@ CLEAN_REPORTS: dict[str, Report] = {
     "invoice_total_reconciliation": quality.invoice_total_reconciliation,
 }
 
+# Models fitted on the cleaned store, each with the table of its results.
+MODEL_REPORTS: dict[str, Report] = {
+    "customer_kmeans_segments": lambda store: _dated(models.customer_kmeans_segments)(store).members,
+    "churn_prediction": lambda store: _dated(models.churn_prediction)(store).scored,
+    "clv_prediction": lambda store: _dated(models.clv_prediction)(store).scored,
+    "track_recommendations": lambda store: recommend.track_recommendations(store).ranked,
+}
+
 # Audits of the raw snapshot.
 RAW_REPORTS: dict[str, Report] = {
     "album_null_rows": quality.album_null_rows,
@@ -118,7 +126,7 @@ def store_report_run(spark: SparkSession, source: str, out: str) -> DataFrame:
     clean_store_snapshot(spark, snapshot, cleaned)
     stores = {"raw": open_snapshot(spark, snapshot), "cleaned": open_cleaned_store(spark, snapshot, cleaned)}
     plan = [(name, "raw", report) for name, report in RAW_REPORTS.items()]
-    plan += [(name, "cleaned", report) for name, report in CLEAN_REPORTS.items()]
+    plan += [(name, "cleaned", report) for name, report in (CLEAN_REPORTS | MODEL_REPORTS).items()]
     for name, kind, report in plan:
         report(stores[kind]).write.mode("errorifexists").parquet(f"{reports}/{name}")
     summary = [

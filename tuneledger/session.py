@@ -38,11 +38,13 @@ def build_session(
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    ``spark.checkpoint.dir`` as the cluster names it; when that is unset, the
-    session's warehouse folder, which a cluster also shares between nodes.
+    ``spark.checkpoint.dir`` as the cluster names it. Only a local session may
+    leave that unset; it works under its warehouse folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all nodes share")
         root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "tuneledger_work")
     return root.rstrip("/")
 
