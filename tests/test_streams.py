@@ -153,16 +153,18 @@ def test_upsert_merge_keeps_latest_row_across_restarts(spark, tmp_path):
     want = feed.groupBy("invoice_id").agg(F.max_by(F.struct(*feed.columns), "loaded_at").alias("r")).select("r.*")
 
     daily = str(tmp_path / "daily")
-    merge.upsert_invoices(spark, feed, daily, days_per_batch=200, max_batches=2, compact_every=3)
-    merge.upsert_invoices(spark, feed, daily, days_per_batch=200, compact_every=3)
+    merge.upsert_invoices(spark, feed, daily, days_per_write=200, max_batches=350, compact_every=3)
+    assert merge.last_applied(spark, daily).batch == 350
+    merge.upsert_invoices(spark, feed, daily, days_per_write=900, compact_every=3)
     assert merge.last_applied(spark, daily).base > 0
-    applied_again = merge.upsert_invoices(spark, feed, daily, days_per_batch=200, compact_every=3)
+    applied_again = merge.upsert_invoices(spark, feed, daily, days_per_write=900, compact_every=3)
     assert applied_again == 0
     ok, why = same_rows(merge.read_current(spark, daily).collect(), want.collect())
     assert ok, why
 
     one_shot = str(tmp_path / "one")
-    merge.upsert_invoices(spark, feed, one_shot, days_per_batch=100000)
+    merge.upsert_invoices(spark, feed, one_shot, days_per_write=100000)
+    assert merge.last_applied(spark, one_shot).batch == feed.select(F.to_date("loaded_at")).distinct().count()
     ok, why = same_rows(merge.read_current(spark, one_shot).collect(), want.collect())
     assert ok, why
 
@@ -206,11 +208,11 @@ def test_upsert_resumes_after_a_batch_stopped_before_its_ledger_entry(spark, tmp
 
     feed = _invoices(spark)
     target = str(tmp_path / "t")
-    merge.upsert_invoices(spark, feed, target, days_per_batch=500, max_batches=1)
+    merge.upsert_invoices(spark, feed, target, days_per_write=500, max_batches=1)
     # A stopped run: batch 2's changes written (wrongly, from made-up rows) but not recorded.
     junk = feed.limit(5).withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 9000 DAYS"))
     junk.write.parquet(attempt_path(f"{target}/changes", 2))
-    merge.upsert_invoices(spark, feed, target, days_per_batch=500)
+    merge.upsert_invoices(spark, feed, target, days_per_write=5000)
     want = feed.groupBy("invoice_id").agg(F.max_by(F.struct(*feed.columns), "loaded_at").alias("r")).select("r.*")
     ok, why = same_rows(merge.read_current(spark, target).collect(), want.collect())
     assert ok, why

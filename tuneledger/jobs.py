@@ -362,8 +362,8 @@ def store_report_run(spark: SparkSession, source: str) -> DataFrame:
 
 def invoice_upsert_merge(spark: SparkSession, source: str) -> DataFrame:
     target = new_work_dir(spark, "invoice_upsert")
-    # A backfill applies a year of load days per batch; daily runs use 1.
-    merge.upsert_invoices(spark, scan_table(spark, source, "invoice"), target, days_per_batch=366)
+    # The whole extract is a backfill: daily batches, written ten years at a time.
+    merge.upsert_invoices(spark, scan_table(spark, source, "invoice"), target, days_per_write=3660)
     return merge.read_current(spark, target)
 
 

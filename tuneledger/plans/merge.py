@@ -6,15 +6,15 @@ invoice_id only when its ``loaded_at`` is later, so the table always holds,
 per invoice_id, the row with the greatest ``loaded_at``.
 
 The target folder is merge-on-read, so a daily batch costs the size of the
-batch, not of the table:
+batch, not of the table. A write holds one daily batch or, in a backfill,
+consecutive ones (``days_per_write``), which saves thousands of tiny files:
 
-* ``changes/batch=<n>`` holds batch n's rows (newest per invoice_id);
-* ``base/batch=<n>`` is a compacted copy of the whole table as of batch n,
-  written every ``compact_every`` batches;
-* ``_ledger/batch=<n>`` records each applied batch (a row for each of its days,
-  and the newest base at that point). It is written last, so a run that stops anywhere
-  resumes after the last recorded batch, and a batch that was applied is
-  never applied twice.
+* ``changes/batch=<n>`` holds the n-th write: per day, the newest row of each invoice_id;
+* ``base/batch=<n>`` is a compacted copy of the whole table as of write n,
+  made every ``compact_every`` writes;
+* ``_ledger/batch=<n>`` records each daily batch of write n with its number
+  and day. It comes last, so a run that stops anywhere resumes after the last
+  recorded batch, and a batch that was applied is never applied twice.
 
 Each of these is written to a new attempt folder (``.../attempt=<t>``, see
 :mod:`tuneledger.sources.attempts`) and read as the newest attempt, so a
@@ -24,11 +24,6 @@ Reading the current table takes the newest base plus the changes after it
 and keeps, per invoice_id, the row with the greatest ``loaded_at`` -- one
 aggregate keyed by invoice_id (``max`` over a struct led by ``loaded_at``),
 combined map-side, with no join.
-
-Consecutive days may be applied as one batch (``days_per_batch``): because
-the newest ``loaded_at`` wins whatever the grouping, the final table is the
-same, and a backfill of years needs a handful of batches instead of one per
-day.
 """
 
 from __future__ import annotations
@@ -49,8 +44,9 @@ COLUMNS = [f.name for f in schema_of("invoice").fields]
 
 @dataclass(frozen=True)
 class Applied:
-    """The newest applied batch (0 when none), the newest ``loaded_at`` in it and the newest base batch."""
+    """The newest write and daily batch (0 when none), the newest ``loaded_at`` in it and the write of the newest base."""
 
+    write: int
     batch: int
     loaded_to: dt.datetime | None
     base: int
@@ -61,21 +57,16 @@ def last_applied(spark: SparkSession, target: str) -> Applied:
     try:
         ledger = newest_attempts(spark.read.parquet(f"{target}/_ledger"))
     except AnalysisException:
-        return Applied(0, None, 0)
-    row = ledger.orderBy(F.col("batch").desc(), F.col("day").desc()).select("batch", "loaded_to", "base").first()
-    return Applied(row.batch, row.loaded_to, row.base)
+        return Applied(0, 0, None, 0)
+    row = ledger.orderBy(F.col("daily_batch").desc()).select("batch", "daily_batch", "loaded_to", "base").first()
+    return Applied(*row)
 
 
-def merge_latest(rows: DataFrame) -> DataFrame:
-    """Per invoice_id, the row with the greatest loaded_at."""
-    rows = conform(rows, STORE_TABLES["invoice"])
+def merge_latest(rows: DataFrame, *within: str) -> DataFrame:
+    """Per invoice_id (and per value of the ``within`` columns), the row with the greatest loaded_at."""
     others = [c for c in COLUMNS if c not in ("invoice_id", "loaded_at")]
-    return (
-        rows.groupBy("invoice_id")
-        .agg(F.max(F.struct("loaded_at", *others)).alias("_row"))
-        .select("invoice_id", *[F.col(f"_row.{c}").alias(c) for c in others], F.col("_row.loaded_at").alias("loaded_at"))
-        .select(COLUMNS)
-    )
+    newest = rows.groupBy(*within, "invoice_id").agg(F.max(F.struct("loaded_at", *others)).alias("_row"))
+    return newest.select(*within, *["invoice_id" if c == "invoice_id" else F.col(f"_row.{c}").alias(c) for c in COLUMNS])
 
 
 def pending_days(invoices: DataFrame) -> list[tuple[dt.date, dt.datetime]]:
@@ -85,10 +76,10 @@ def pending_days(invoices: DataFrame) -> list[tuple[dt.date, dt.datetime]]:
 
 
 def _state_rows(spark: SparkSession, target: str, upto: int, base: int) -> DataFrame:
-    """Rows of the newest base and of the changes after it, up to batch ``upto``.
+    """Rows of the newest base and of the changes after it, up to write ``upto``.
 
     The changes are one scan of ``changes/`` pruned to the wanted batch
-    partitions (a folder of an unrecorded, interrupted batch is never read).
+    partitions (a folder of an unrecorded, interrupted write is never read).
     """
     rows = spark.createDataFrame([], schema_of("invoice"))
     if upto > base:
@@ -104,40 +95,40 @@ def upsert_invoices(
     spark: SparkSession,
     invoices: DataFrame,
     target: str,
-    days_per_batch: int = 1,
+    days_per_write: int = 1,
     max_batches: int | None = None,
     compact_every: int = 30,
 ) -> int:
-    """Apply the pending load days of ``invoices`` to ``target`` in day order.
+    """Apply the pending load days of ``invoices`` to ``target`` in day order, one batch a day.
 
     Returns the number of batches applied by this call. ``max_batches`` stops
     early (the next call resumes after the last applied batch). Every
-    ``compact_every`` batches the table is compacted into a new base.
+    ``compact_every`` writes the table is compacted into a new base.
     """
     state = last_applied(spark, target)
-    batch, base = state.batch, state.base
+    write, batch, base = state.write, state.batch, state.base
+    invoices = conform(invoices, STORE_TABLES["invoice"])
     # A later extract may add rows to a day that was applied already, so progress is a time, not a day.
     if state.loaded_to is not None:
         invoices = invoices.filter(F.col("loaded_at") > F.lit(state.loaded_to))
-    days = pending_days(invoices)
-    groups = [days[i : i + days_per_batch] for i in range(0, len(days), days_per_batch)]
-    if max_batches is not None:
-        groups = groups[:max_batches]
-    for group in groups:
-        first, last = group[0][0], group[-1][0]
-        batch += 1
-        incoming = invoices.filter(F.to_date("loaded_at").between(F.lit(first), F.lit(last)))
-        merge_latest(incoming).write.parquet(attempt_path(f"{target}/changes", batch))
-        if batch - base >= compact_every:
-            merge_latest(_state_rows(spark, target, batch, base)).write.parquet(attempt_path(f"{target}/base", batch))
-            base = batch
-        applied = [(day, loaded_to, base) for day, loaded_to in group]
-        entry = spark.createDataFrame(applied, "day DATE, loaded_to TIMESTAMP_NTZ, base INT")
-        entry.write.parquet(attempt_path(f"{target}/_ledger", batch))
-    return len(groups)
+    days = pending_days(invoices)[:max_batches]
+    for start in range(0, len(days), days_per_write):
+        group = days[start : start + days_per_write]
+        write += 1
+        daily = invoices.withColumn("day", F.to_date("loaded_at"))
+        incoming = daily.filter(F.col("day").between(F.lit(group[0][0]), F.lit(group[-1][0])))
+        merge_latest(incoming, "day").write.parquet(attempt_path(f"{target}/changes", write))
+        if write - base >= compact_every:
+            merge_latest(_state_rows(spark, target, write, base)).write.parquet(attempt_path(f"{target}/base", write))
+            base = write
+        applied = [(batch + i, day, loaded_to, base) for i, (day, loaded_to) in enumerate(group, 1)]
+        entry = spark.createDataFrame(applied, "daily_batch INT, day DATE, loaded_to TIMESTAMP_NTZ, base INT")
+        entry.write.parquet(attempt_path(f"{target}/_ledger", write))
+        batch += len(group)
+    return len(days)
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
-    """The target table as of its newest applied batch."""
+    """The target table as of its newest daily batch."""
     state = last_applied(spark, target)
-    return merge_latest(_state_rows(spark, target, state.batch, state.base))
+    return merge_latest(_state_rows(spark, target, state.write, state.base))
