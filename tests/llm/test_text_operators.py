@@ -93,6 +93,17 @@ def test_near_duplicates_meet_and_others_stay_apart(spark):
     assert ids.count(100) == 1 and 101 not in ids and ids.count(1) == 1
 
 
+def test_unrelated_texts_without_own_ids_all_stay(spark):
+    rng = random.Random(13)
+    texts = [(doc_id, prose(rng, 50)) for doc_id in [None] * 5 + [7] * 5 + [8]]
+    documents = table(spark, [*texts, texts[0], (9, texts[1][1])])
+    found = near_duplicates.classes(documents).collect()
+    assert len(found) == 13 and len({r.class_id for r in found}) == 11
+    assert len({(r.class_id, bytes(r.node)) for r in found}) == 11
+    kept = [(r.doc_id, r.text) for r in near_duplicates.keep_one(documents).collect()]
+    assert sorted(kept, key=repr) == sorted([texts[0], (9, texts[1][1]), *texts[2:]], key=repr)
+
+
 def test_leaks_are_found_with_other_values(spark):
     rng = random.Random(9)
     question = "a train leaves the old station at {} and travels {} km to meet {} who waited {} hours for it in the rain"
