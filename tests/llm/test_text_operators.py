@@ -117,6 +117,23 @@ def test_leaks_are_found_with_other_values(spark):
     assert left.columns == documents.columns and left.count() == len(texts) - 2
 
 
+def test_each_occurrence_of_an_item_is_judged_alone(spark):
+    rng = random.Random(14)
+    dated = "the first bridge over the river was built in the year of 1990 by two brothers"
+    asked = "a baker sells {} loaves in the morning and {} loaves after noon so how many loaves are sold"
+    items = [(1, dated), (2, "2 4 8 16 32 64"), (3, asked.format(12, 30)), (4, prose(rng, 20))]
+    texts = [
+        (1, f"{dated} {prose(rng, 60)} and again in the year of 2004 by two others"),
+        (2, f"{prose(rng, 20)} 2 4 8 16 32 64 {prose(rng, 20)}"),
+        (3, f"{asked.format(7, 9)} {prose(rng, 30)} {asked.format(8, 11)}"),
+        (4, f"{prose(rng, 20)} 3 5 7 9 11 13 {prose(rng, 20)}"),
+        (5, dated.replace("river", "very wide river")),
+        (6, f"{prose(rng, 20)} {items[3][1]}"),
+    ]
+    found = decontaminate.find_leaks(table(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.reworded) for r in found) == [(1, 1, False), (2, 2, False), (3, 3, True), (5, 1, False), (6, 4, False)]
+
+
 def test_licences_are_found_in_other_spelling(spark):
     mit = LICENSES[0][2]
     texts = [(1, "Copyright (c) 2020 Somebody\n\n" + mit.upper().replace(",", " ,")), (2, "Some text.\nreleased under the MIT licence\nMore."), (3, "MIT"), *ODD]

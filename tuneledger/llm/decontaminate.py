@@ -3,8 +3,8 @@
 Numbers, units and names become typed placeholders, so that a question asked
 again with other values still has the same template. Windows of the
 documents' templates meet those of the benchmark in a hash join. The values
-behind the placeholders then have to map consistently from the item to the
-document; a real copy or a re-parameterised question passes, chance does not.
+behind the placeholders then have to map consistently from the item to each
+occurrence; a real copy or a re-parameterised question passes, chance does not.
 """
 
 from __future__ import annotations
@@ -63,12 +63,32 @@ def _windows(texts: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _consistent(pairs: Column) -> Column:
+    """Whether every value of the item has a single counterpart."""
+    return F.size(pairs) == F.size(F.array_distinct(pairs["theirs"]))
+
+
+def _joined(parts: Column) -> Column:
+    """Places and pairs of the first part and of every later one that adds places and agrees with those before."""
+
+    def add(found: Column, part: Column) -> Column:
+        both = F.struct(
+            F.array_union(found["places"], part["places"]).alias("places"), F.array_union(found["pairs"], part["pairs"]).alias("pairs")
+        )
+        wanted = (F.size(both["places"]) > F.size(found["places"])) & _consistent(both["pairs"])
+        return F.when(wanted, both).otherwise(found)
+
+    first = F.get(parts, F.lit(0))
+    return F.aggregate(parts, F.struct(first["places"].alias("places"), first["pairs"].alias("pairs")), add)
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5) -> DataFrame:
     """Benchmark items that documents contain, as they are or with other values.
 
     ``documents`` has doc_id and text, ``benchmark`` item_id and text. Returns
     one row per document and item whose template windows are in the document
-    to at least ``min_coverage``: doc_id, item_id, ``coverage``, ``reworded``
+    to at least ``min_coverage``, with values that map consistently within the
+    occurrence: doc_id, item_id, ``coverage``, ``reworded``
     (true if a value differs), and row_id and row_hash, which name the
     document's row. Items below five words have no window and are not found;
     NULL and empty texts contain nothing; repeated rows give one finding;
@@ -93,20 +113,33 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float =
             F.get(F.filter("slots", lambda own: own["at"] == slot["at"] + shift), F.lit(0))["value"].alias("ours"),
         ),
     )
-    leaks = (
-        found.select("doc_id", "row_id", "row_hash", "item_id", "length", "place", pairs.alias("pairs"))
-        .groupBy("doc_id", "row_id", "row_hash", "item_id", "length")
+    changed = F.exists("pairs", lambda pair: ~pair["theirs"].eqNullSafe(pair["ours"]))
+    document = ["doc_id", "row_id", "row_hash", "item_id", "length"]
+    aligned = (
+        found.select(*document, "place", shift.alias("shift"), pairs.alias("pairs"))
+        # A window of placeholders alone, as in a row of numbers, says nothing unless its values agree.
+        .where(F.col("pairs").isNull() | (F.size("pairs") < WINDOW) | ~changed)
+        .groupBy(*document, "shift")
         .agg(F.collect_set("place").alias("places"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-        .withColumn("coverage", F.size("places") / F.col("length"))
+        .where(_consistent(F.col("pairs")))
     )
-    consistent = F.size("pairs") == F.size(F.array_distinct("pairs.theirs"))
-    return leaks.where((F.col("coverage") >= min_coverage) & consistent).select(
-        "doc_id",
-        "item_id",
-        "coverage",
-        F.exists("pairs", lambda pair: ~pair["theirs"].eqNullSafe(pair["ours"])).alias("reworded"),
-        "row_id",
-        "row_hash",
+    # Inserted words split an occurrence into parts with other shifts. Parts meet within two overlapping
+    # stretches of the document, and within all of it for an item whose parts are far apart.
+    stretch = F.floor(F.col("shift") / F.col("length"))
+    part = F.struct(F.size("places").alias("size"), (~changed).alias("verbatim"), F.col("shift"), F.col("places"), F.col("pairs"))
+    occurrences = (
+        aligned.select(*document, part.alias("part"), F.explode(F.array(stretch, stretch + 1, F.lit(None))).alias("stretch"))
+        .groupBy(*document, "stretch")
+        .agg(F.sort_array(F.collect_list("part"), asc=False).alias("parts"))
+        .select(*document, _joined(F.col("parts")).alias("joined"))
+        .select(*document, (F.size("joined.places") / F.col("length")).alias("coverage"), F.col("joined.pairs").alias("pairs"))
+        .where(F.col("coverage") >= min_coverage)
+    )
+    best = F.max(F.struct("coverage", (~changed).alias("verbatim"))).alias("best")
+    return (
+        occurrences.groupBy(*document)
+        .agg(best)
+        .select("doc_id", "item_id", "best.coverage", (~F.col("best.verbatim")).alias("reworded"), "row_id", "row_hash")
     )
 
 
