@@ -74,5 +74,13 @@ def test_furniture_goes_and_copies_stay(spark, rows):
     assert 200 not in texts and 300 in texts and "menu" not in texts[100]
 
 
+def test_short_pages_do_not_hide_a_shared_line(spark):
+    rng = random.Random(3)
+    menu = "home about contact the whole shop menu"
+    rows = [(i, f"{menu}\n{prose(rng, 25)}.", "shop", "x") for i in range(30)]
+    texts = {r.doc_id: r.text for r in keep_good(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert len(texts) == 30 and not any("menu" in text for text in texts.values())
+
+
 def test_empty_table(spark):
     assert judge(spark.createDataFrame([], SCHEMA)).count() == 0

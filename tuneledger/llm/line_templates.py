@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneledger.llm.text import copy_mark, read_table, recurring, row_key, split_words, with_copy_share
+from tuneledger.llm.text import copy_marks, read_table, recurring, row_key, split_words, with_copy_share
 from tuneledger.session import ensure_checkpoint_dir
 
 LEADING_TOKENS = 3
@@ -68,15 +68,16 @@ def drop_templates(documents: DataFrame, min_documents: int = 20) -> DataFrame:
     """
     ensure_checkpoint_dir(documents.sparkSession)
     parsed = (
-        documents.select(
+        documents.select("doc_id", "text", split_words(F.col("text")).alias("words"))
+        .select(
             *row_key("text"),
             _templates(F.col("text")).alias("lines"),
-            copy_mark(F.col("text")).alias("copy"),
+            copy_marks("words").alias("marks"),
         )
         .checkpoint()
     )
     uses = with_copy_share(
-        parsed.select("copy", F.array_distinct(F.flatten(F.filter("lines", lambda x: x.isNotNull()))).alias("leaves"))
+        parsed.select("marks", F.array_distinct(F.flatten(F.filter("lines", lambda x: x.isNotNull()))).alias("leaves"))
     ).select("share", F.explode("leaves").alias("leaf"))
     shared = recurring(uses, ["leaf"], min_documents)
     dropped = (

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneledger.llm.text import (
-    copy_mark,
+    copy_marks,
     read_table,
     recurring,
     row_key,
@@ -105,7 +105,7 @@ def _profiles(documents: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
         F.transform("lines", lambda line: F.struct(_folded(line).alias("line"), F.length(line).alias("size"))).alias("lines"),
-        copy_mark(F.col("text")).alias("copy"),
+        copy_marks("words").alias("marks"),
     )
 
 
@@ -131,7 +131,7 @@ def judge(
     ensure_checkpoint_dir(documents.sparkSession)
     profiles = _profiles(documents).checkpoint()
     uses = with_copy_share(
-        profiles.select("host", "copy", F.array_distinct("lines.line").alias("lines"))
+        profiles.select("host", "marks", F.array_distinct("lines.line").alias("lines"))
     ).select("host", "share", F.explode("lines").alias("line"))
     frequent = recurring(uses, ["host", "line"], max_line_documents)
     removed = (
@@ -153,7 +153,7 @@ def judge(
         .withColumn("left_percent", F.when(F.col("removed").isNull(), 100.0).otherwise(100.0 * length(left) / length(F.col("lines"))))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("left_percent") >= min_left_percent))
-        .drop("lines", "copy", "host")
+        .drop("lines", "marks", "host")
     )
 
 
