@@ -82,5 +82,15 @@ def test_short_pages_do_not_hide_a_shared_line(spark):
     assert len(texts) == 30 and not any("menu" in text for text in texts.values())
 
 
+def test_a_copied_page_does_not_hide_a_shared_line(spark):
+    rng = random.Random(4)
+    menu = "home about contact the whole shop menu"
+    rows = [(i, f"{menu}\n{prose(rng, 60)}", "shop", "x") for i in range(30)]
+    copied = prose(rng, 60)
+    rows += [(100 + i, f"{menu}\n{copied}", "shop", "x") for i in range(200)]
+    texts = {r.doc_id: r.text for r in keep_good(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert len(texts) == 230 and not any("menu" in text for text in texts.values())
+
+
 def test_empty_table(spark):
     assert judge(spark.createDataFrame([], SCHEMA)).count() == 0

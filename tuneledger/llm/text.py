@@ -71,13 +71,6 @@ def recurring(uses: DataFrame, keys: list[str], min_documents: int) -> DataFrame
     """Keys used by at least ``min_documents`` independent documents.
 
     ``uses`` has one row per document and key with the document's ``share``.
-    A group of copies counts as about one document. A key is independent only
-    if its shares make up half of its documents; otherwise it stands mainly
-    in copies of one text, which are for deduplication to judge.
+    A group of copies counts as about one document, however large it is.
     """
-    return (
-        uses.groupBy(*keys)
-        .agg(F.count("*").alias("documents"), F.sum("share").alias("shares"))
-        .where(F.col("shares") >= F.greatest(F.lit(min_documents), F.col("documents") / 2) * WHOLE)
-        .select(*keys)
-    )
+    return uses.groupBy(*keys).agg(F.sum("share").alias("shares")).where(F.col("shares") >= min_documents * WHOLE).select(*keys)
