@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from tuneledger.llm import bpe, decontaminate, licenses, lm_scoring, near_duplicates, substrings, token_counts, toxicity
-from tuneledger.llm.license_texts import LICENSES
+from tuneledger.llm.license_texts import LICENSES, full_texts
 
 #: The extra columns have names that operators use for their own.
 SCHEMA = "doc_id long, text string, node string, score string"
@@ -141,6 +141,21 @@ def test_licences_are_found_in_other_spelling(spark):
     assert found == {(1, "MIT", "document"), (2, "MIT", "line")}
 
 
+def test_full_and_embedded_licences_are_found(spark):
+    mit = LICENSES[0][2]
+    full = {name: text + appendix for name, _, text, appendix in full_texts()}
+    bsd = full["BSD-3-Clause"].replace("the copyright holder nor", "Somebody Ltd nor").replace("1. ", "* ")
+    texts = [
+        (1, "MIT License\n\nCopyright (c) 2020 Somebody\n\n" + mit),
+        (2, "/*\n * " + mit.replace("\n", "\n * ") + "\n */\n\nint main() { return 0; }"),
+        (3, "Notes first.\n\n" + bsd),
+        *[(10 + i, text) for i, text in enumerate(full.values())],
+    ]
+    found = {(r.doc_id, r.license) for r in licenses.scan(table(spark, texts)).collect()}
+    assert {(1, "MIT"), (2, "MIT"), (3, "BSD-3-Clause"), *[(10 + i, name) for i, name in enumerate(full)]} <= found
+    assert not [pair for pair in found if pair[1].endswith("-or-later")]
+
+
 def test_toxicity_learns_the_marking_words(spark):
     rng = random.Random(10)
     texts = [(i, prose(rng, 60) + (" nasty brute words " if i % 4 == 0 else " ") + prose(rng, 60)) for i in range(600)]

@@ -1,5 +1,10 @@
 """Licence texts and notices by SPDX identifier, as their publishers word them, without copyright lines."""
 
+from __future__ import annotations
+
+import pkgutil
+import re
+
 WARRANTY = (
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED '
     "TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL "
@@ -24,6 +29,12 @@ ISC_WARRANTY = (
     "USE OR PERFORMANCE OF THIS SOFTWARE."
 )
 
+GNU_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.\n\n"
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} for more details.\n\n"
+    "You should have received a copy of the GNU {0} along with this program. If not, see <https://www.gnu.org/licenses/>."
+)
+
 #: (SPDX identifier, what it allows, text)
 LICENSES = [
     ("MIT", "permissive", f"{GRANT}, subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.\n\n{WARRANTY}"),
@@ -35,7 +46,9 @@ LICENSES = [
     ("Apache-2.0", "permissive", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "permissive", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at\n\nhttp://www.apache.org/licenses/LICENSE-2.0\n\nUnless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License.'),
     ("GPL-3.0-only", "copyleft", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "copyleft", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.\n\nThis program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.\n\nYou should have received a copy of the GNU General Public License along with this program. If not, see <https://www.gnu.org/licenses/>."),
+    ("GPL-3.0-or-later", "copyleft", GNU_NOTICE.format("General Public License")),
+    ("LGPL-3.0-or-later", "copyleft", GNU_NOTICE.format("Lesser General Public License")),
+    ("AGPL-3.0-or-later", "copyleft", GNU_NOTICE.format("Affero General Public License")),
     ("MPL-2.0", "copyleft", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
     ("CC-BY-4.0", "attribution", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "attribution", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
@@ -46,6 +59,34 @@ LICENSES = [
     ("LicenseRef-all-rights-reserved", "none", "All rights reserved."),
 ]
 
+#: SPDX identifier and terms of the licences whose full text is a file of ``license_files``.
+FULL_TEXTS = [
+    ("Apache-2.0", "permissive"),
+    ("BSD-2-Clause", "permissive"),
+    ("BSD-3-Clause", "permissive"),
+    ("CC0-1.0", "public domain"),
+    ("GPL-2.0-only", "copyleft"),
+    ("GPL-3.0-only", "copyleft"),
+    ("LGPL-2.1-only", "copyleft"),
+    ("LGPL-3.0-only", "copyleft"),
+    ("MPL-2.0", "copyleft"),
+    ("Unlicense", "public domain"),
+]
+#: Where the terms end and advice on using the licence begins.
+APPENDIX = r"(?m)^ *END OF TERMS AND CONDITIONS.*|^Exhibit A - "
+
+
+def full_texts() -> list[tuple[str, str, str, str]]:
+    """Identifier, terms, text and appendix of every licence with a full text."""
+    found = []
+    for name, terms in FULL_TEXTS:
+        text = pkgutil.get_data(__package__, f"license_files/{name}.txt").decode()
+        end = re.search(APPENDIX, text)
+        cut = end.start() if end else len(text)
+        found.append((name, terms, text[:cut], text[cut:]))
+    return found
+
+
 #: Spellings that licence matching treats as the same word, as published in the SPDX matching guidelines.
 SAME_SPELLING = [
     ("licence", "license"),

@@ -3,7 +3,8 @@
 Case, punctuation, copyright lines and equivalent spellings are normalised
 away. The digest of an entire text then meets the digests of known licences
 in a hash join. An entire text is the document, one of its paragraphs, or one
-of its lines, so notices inside longer documents are found as well.
+of its lines, so notices inside longer documents are found as well. Licences
+of several paragraphs are also looked for anywhere in a document.
 """
 
 from __future__ import annotations
@@ -11,10 +12,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneledger.llm.license_texts import LICENSES, SAME_SPELLING
+from tuneledger.llm.license_texts import LICENSES, SAME_SPELLING, full_texts
 from tuneledger.llm.text import read_table
 
-COPYRIGHT_LINE = r"(?m)^[^\n\p{L}]*(?:copyright|\(c\)|©)[^\n]*\n?"
+#: A line that names who holds the copyright; sentences of a licence may begin with the same words.
+COPYRIGHT_LINE = (
+    r"(?m)^[^\n\p{L}]*(?:copyright(?! (?:holder|owner|notice|law|license|interest|and |or |in |on ))"
+    r"|\(c\)(?! (?:you|it|the|a|if|for|in|to|accompany|prohibit|convey|affirmer)\b)|©)[^\n]*\n?"
+)
+TITLE_LINE = r"(?m)^[^\n\p{L}\p{N}]*(?:the )?(?:mit|expat|isc|(?:new |modified |revised |simplified )?bsd(?: [0-9]-clause)?|[0-9]-clause bsd|zero-clause bsd)(?: no attribution)? license(?: \([^)\n]*\))?[^\n\p{L}\p{N}]*(?:\n|$)"
+#: Where licences name their holder, and the words that stand for any holder.
+HOLDERS = [
+    (r"neither the name of [^.]{1,200}? nor the names of ", "neither the name of the holder nor the names of "),
+    (r"software is provided by [^.]{1,200}?as is", "software is provided by the holder as is"),
+    (r"in no event shall [^.]{1,200}? be\s", "in no event shall the holder be "),
+]
+#: What is not a letter or digit, and the number of a list item.
+NOISE = r"^[^\p{L}\p{N}]*[0-9]{1,2}[.)]\s|[^\p{L}\p{N}]+"
+#: Where a licence can be found, the largest first.
+KINDS = ["document", "paragraphs", "paragraph", "line"]
 
 
 def _canonical_lines(text: Column) -> Column:
@@ -24,7 +40,15 @@ def _canonical_lines(text: Column) -> Column:
     spelled = F.when(marked, F.regexp_replace(folded, COPYRIGHT_LINE, "")).otherwise(folded)
     for old, new in SAME_SPELLING:
         spelled = F.replace(spelled, F.lit(old), F.lit(new))
-    return F.transform(F.split(spelled, "\n"), lambda line: F.regexp_replace(line, r"[^\p{L}\p{N}]+", ""))
+    general = F.regexp_replace(spelled, TITLE_LINE, "")
+    for named, unnamed in HOLDERS:
+        general = F.regexp_replace(general, named, unnamed)
+    return F.transform(F.split(general, "\n"), lambda line: F.regexp_replace(line, NOISE, ""))
+
+
+def _unit(kind: Column, **values: Column) -> Column:
+    """A text still to be looked up, or a licence already found."""
+    return F.struct(kind.alias("kind"), *[values.get(name, F.lit(None)).cast("string").alias(name) for name in ("text", "license", "terms")])
 
 
 def _units(lines: str) -> Column:
@@ -33,7 +57,7 @@ def _units(lines: str) -> Column:
     paragraphs = F.transform(F.split(F.array_join(lines, "\n"), "\n\n+"), lambda part: F.replace(part, F.lit("\n"), F.lit("")))
 
     def of(kind: str, texts: Column) -> Column:
-        return F.transform(texts, lambda part: F.struct(F.lit(kind).alias("kind"), part.alias("text")))
+        return F.transform(texts, lambda part: _unit(F.lit(kind), text=part))
 
     return F.concat(
         of("document", F.array(whole)),
@@ -42,6 +66,29 @@ def _units(lines: str) -> Column:
     )
 
 
+def _canonical_texts(spark: SparkSession, texts: list[str]) -> list[str]:
+    """Each text as :func:`_units` gives an entire document."""
+    rows = spark.range(1).select(F.posexplode(F.array(*[F.lit(text) for text in texts])).alias("at", "text"))
+    return [row.text for row in rows.select("at", F.array_join(_canonical_lines(F.col("text")), "").alias("text")).orderBy("at").collect()]
+
+
+def _passages(spark: SparkSession, whole: Column) -> Column:
+    """The known licences of several paragraphs that stand anywhere in a document's canonical text."""
+    full = full_texts()
+    notices = [known for known in LICENSES if "\n\n" in known[2]]
+    texts = _canonical_texts(spark, [*[row[2] for row in full], *[row[2] for row in notices], *[row[3] for row in full]])
+    # The advice after a licence quotes notices that the document itself does not give.
+    given = whole
+    for appendix in filter(None, texts[len(full) + len(notices) :]):
+        given = F.replace(given, F.lit(appendix), F.lit(""))
+    found = []
+    for i, (known, text) in enumerate(zip([*full, *notices], texts)):
+        kind = F.when(whole == text, "document").otherwise("paragraphs")
+        row = _unit(kind, license=F.lit(known[0]), terms=F.lit(known[1]))
+        found.append(F.when(F.contains(whole if i < len(full) else given, F.lit(text)), row))
+    return F.array_compact(F.array(*found))
+
+
 def known_digests(spark: SparkSession) -> DataFrame:
     """Digest, SPDX identifier and terms of every known licence text."""
     known = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in zip(("license", "terms", "text"), row)]) for row in LICENSES])
@@ -57,27 +104,27 @@ def scan(documents: DataFrame) -> DataFrame:
     """Licences stated in ``documents`` (doc_id, text).
 
     One row per document and licence: doc_id, ``license``, ``terms`` and
-    ``found_in`` (document, paragraph or line, the largest that is the
-    licence's entire text). NULL, empty and other texts give no row, and
+    ``found_in`` (document, paragraphs, paragraph or line, the largest that
+    holds the licence's entire text). NULL, empty and other texts give no row, and
     repeated rows give one.
     """
+    spark = documents.sparkSession
+    lines = documents.select("doc_id", _canonical_lines(F.col("text")).alias("lines"))
     units = (
-        documents.select("doc_id", _canonical_lines(F.col("text")).alias("lines"))
+        lines.withColumn("whole", F.array_join("lines", ""))
         # The outer form keeps Spark from computing the units once more for a size filter below it.
-        .select("doc_id", F.explode_outer(_units("lines")).alias("unit"))
-        .where("unit.text != ''")
-        .select("doc_id", "unit.kind", F.sha2("unit.text", 256).alias("digest"))
+        .select("doc_id", F.explode_outer(F.concat(_units("lines"), _passages(spark, F.col("whole")))).alias("unit"))
+        .where("unit.text != '' or unit.license is not null")
+        .select("doc_id", "unit.*", F.sha2("unit.text", 256).alias("digest"))
     )
+    known = F.broadcast(known_digests(spark).toDF("known_license", "known_terms", "digest"))
     return (
-        units.join(F.broadcast(known_digests(documents.sparkSession)), "digest")
+        units.join(known, "digest", "left")
+        .select("doc_id", F.coalesce("license", "known_license").alias("license"), F.coalesce("terms", "known_terms").alias("terms"), "kind")
+        .where("license is not null")
         .groupBy("doc_id", "license", "terms")
-        .agg(F.min("kind").alias("kind"), F.max(F.col("kind") == "paragraph").alias("paragraph"))
-        .select(
-            "doc_id",
-            "license",
-            "terms",
-            F.when((F.col("kind") != "document") & F.col("paragraph"), "paragraph").otherwise(F.col("kind")).alias("found_in"),
-        )
+        .agg(F.min(F.array_position(F.lit(KINDS), F.col("kind"))).alias("rank"))
+        .select("doc_id", "license", "terms", F.element_at(F.lit(KINDS), F.col("rank").cast("int")).alias("found_in"))
     )
 
 
