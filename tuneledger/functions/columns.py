@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 
 AsOf = str | dt.date | Column | None
 
+#: White space of any script at either end of a text.
+EDGE_SPACE = r"^[\s\p{Z}\x85]+|[\s\p{Z}\x85]+$"
+
+#: The letters that Korean syllables are composed of, in the order in which their code points count.
+LEADS, VOWELS, TAILS = ("".join(map(chr, range(first, last + 1))) for first, last in ((0x1100, 0x1112), (0x1161, 0x1175), (0x11A8, 0x11C2)))
+
 
 def full_name(first: str = "first_name", last: str = "last_name") -> Column:
     """First name, a space and last name; NULL when either part is NULL."""
@@ -109,14 +115,28 @@ def _accent_map() -> tuple[str, str]:
     return "".join(accented), "".join(plain)
 
 
+def _spell_syllables(text: Column) -> Column:
+    """Korean syllables as the letters they are composed of, computed from their code points."""
+
+    def spelled(letter: Column) -> Column:
+        number = F.ascii(letter) - 0xAC00
+        lead = F.substring(F.lit(LEADS), (number / 588).cast("int") + 1, 1)
+        vowel = F.substring(F.lit(VOWELS), (number % 588 / 28).cast("int") + 1, 1)
+        tail = F.when(number % 28 > 0, F.substring(F.lit(TAILS), number % 28, 1)).otherwise("")
+        return F.when(letter.between("\uac00", "\ud7a3"), F.concat(lead, vowel, tail)).otherwise(letter)
+
+    letters = F.array_join(F.transform(F.split(text, ""), spelled), "")
+    return F.when(text.rlike("[\uac00-\ud7a3]"), letters).otherwise(text)
+
+
 def fold_name(col: str) -> Column:
     """Text compared without case, accents or surrounding white space.
 
     Letters lose their accents whether these are part of the letter or
-    separate marks. Upper-casing first makes spellings that differ only in
-    case equal ('Straße', 'STRASSE'). All of it runs JVM-side. Korean
-    syllables spelled as single jamo stay apart from composed ones.
+    separate marks, and Korean syllables equal their separate letters.
+    Upper-casing first makes spellings that differ only in case equal
+    ('Straße', 'STRASSE'). All of it runs JVM-side.
     """
     # Marks go between the two case changes, as Spark reduces lower(upper(x)) to lower(x).
     bare = F.regexp_replace(F.upper(F.translate(F.col(col), *_accent_map())), r"\p{M}+", "")
-    return F.regexp_replace(F.lower(bare), r"^[\s\p{Z}\x85]+|[\s\p{Z}\x85]+$", "")
+    return _spell_syllables(F.regexp_replace(F.lower(bare), EDGE_SPACE, ""))

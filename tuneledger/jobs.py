@@ -10,12 +10,26 @@ same answer; call the operator with ``as_of`` for another date.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tuneledger.functions.columns import extract_close
-from tuneledger.operators import baskets, catalog, customers, hierarchy, lifecycle, models, quality, recommend, sketches
-from tuneledger.plans import merge, report_run
+from tuneledger.operators import (
+    baskets,
+    campaigns,
+    catalog,
+    customers,
+    hierarchy,
+    lifecycle,
+    models,
+    quality,
+    recommend,
+    revenue,
+    similarity,
+    sketches,
+)
+from tuneledger.plans import mart, merge, report_run
 from tuneledger.session import new_work_dir
-from tuneledger.sources import snapshot
+from tuneledger.sources import names, snapshot
 from tuneledger.sources.store import Store, open_store, scan_table
 from tuneledger.streaming import invoices as streams
 
@@ -236,6 +250,59 @@ def customer_rfm_scores(spark: SparkSession, source: str) -> DataFrame:
     return lifecycle.customer_rfm_scores(store, as_of=_close(store))
 
 
+# Campaigns and revenue over time
+
+
+def win_back_offers(spark: SparkSession, source: str) -> DataFrame:
+    store = _store(spark, source)
+    return campaigns.win_back_offers(store, as_of=_close(store))
+
+
+def churn_factors(spark: SparkSession, source: str) -> DataFrame:
+    store = _store(spark, source)
+    return campaigns.churn_factors(store, as_of=_close(store))
+
+
+def time_to_churn(spark: SparkSession, source: str) -> DataFrame:
+    store = _store(spark, source)
+    return campaigns.time_to_churn(store, as_of=_close(store))
+
+
+def campaign_test_groups(spark: SparkSession, source: str) -> DataFrame:
+    store = _store(spark, source)
+    return campaigns.campaign_test_groups(store, as_of=_close(store))
+
+
+def genre_discovery_paths(spark: SparkSession, source: str) -> DataFrame:
+    return campaigns.genre_discovery_paths(_store(spark, source))
+
+
+def late_revenue_restatement(spark: SparkSession, source: str) -> DataFrame:
+    return revenue.late_revenue_restatement(_store(spark, source))
+
+
+def composer_revenue(spark: SparkSession, source: str) -> DataFrame:
+    return revenue.composer_revenue(_store(spark, source))
+
+
+def yearly_revenue_bridge(spark: SparkSession, source: str) -> DataFrame:
+    return revenue.yearly_revenue_bridge(_store(spark, source))
+
+
+def revenue_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """The last three months of the extract, forecast from what came before them."""
+    store = _store(spark, source)
+    result = revenue.revenue_forecast(store, as_of=F.add_months(F.trunc(_close(store), "month"), -3))
+    work = new_work_dir(spark, "revenue_forecast")
+    result.model.write.parquet(f"{work}/model")
+    result.quality.write.parquet(f"{work}/quality")
+    return result.months
+
+
+def similar_tracks_blocked(spark: SparkSession, source: str) -> DataFrame:
+    return similarity.similar_tracks_blocked(_store(spark, source))
+
+
 # Data quality
 
 
@@ -352,6 +419,16 @@ def clean_store_snapshot(spark: SparkSession, source: str) -> DataFrame:
     return snapshot.clean_store_snapshot(spark, loaded, new_work_dir(spark, "cleaned"))
 
 
+def conform_store_names(spark: SparkSession, source: str) -> DataFrame:
+    return names.conform_store_names(_store(spark, source), new_work_dir(spark, "conform_store_names"))
+
+
+def sales_mart_build(spark: SparkSession, source: str) -> DataFrame:
+    target = new_work_dir(spark, "sales_mart")
+    mart.build_sales_mart(_store(spark, source), target)
+    return mart.read_sales_mart(spark, target)
+
+
 def store_report_run(spark: SparkSession, source: str) -> DataFrame:
     return report_run.store_report_run(spark, source, new_work_dir(spark, "store_report_run"))
 
@@ -362,8 +439,8 @@ def store_report_run(spark: SparkSession, source: str) -> DataFrame:
 
 def invoice_upsert_merge(spark: SparkSession, source: str) -> DataFrame:
     target = new_work_dir(spark, "invoice_upsert")
-    # The whole extract is a backfill: daily batches, written ten years at a time.
-    merge.upsert_invoices(spark, scan_table(spark, source, "invoice"), target, days_per_write=3660)
+    # The whole extract is a backfill: daily batches, written about a month at a time, so that a stop loses a month at most.
+    merge.upsert_invoices(spark, scan_table(spark, source, "invoice"), target, days_per_write=31)
     return merge.read_current(spark, target)
 
 

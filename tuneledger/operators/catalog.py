@@ -310,8 +310,8 @@ def album_promotion_picks(
     """The n albums to promote in a market.
 
     Albums are ordered by the market revenue of their best-selling genre, then
-    by their own market revenue, then by id. Every album is a candidate, sold
-    or not; ``candidates`` (a frame with album_id) narrows them, e.g. to one
+    by their own market revenue, then by id. Only genres that exist count.
+    Every album is a candidate, sold or not; ``candidates`` (a frame with album_id) narrows them, e.g. to one
     label's albums.
     """
     invoices = invoice_customers(store, country)
@@ -329,9 +329,10 @@ def album_promotion_picks(
         .agg(F.sum("revenue").alias("album_revenue"))
     )
     album_genres = (
-        tracks.filter(F.col("album_id").isNotNull() & F.col("genre_id").isNotNull())
+        tracks.filter(F.col("album_id").isNotNull())
         .select("album_id", "genre_id")
         .distinct()
+        .join(store.genre.select("genre_id"), "genre_id", "left_semi")
         .join(genre_revenue, "genre_id", "left")
         .withColumn("genre_revenue", F.coalesce("genre_revenue", F.lit(0).cast("decimal(22,2)")))
     )
@@ -389,7 +390,7 @@ album_revenue AS (
 album_genres AS (
   SELECT DISTINCT t.album_id, t.genre_id, COALESCE(gr.genre_revenue, 0) AS genre_revenue
   FROM track t LEFT JOIN genre_revenue gr ON t.genre_id = gr.genre_id
-  WHERE t.album_id IS NOT NULL AND t.genre_id IS NOT NULL
+  WHERE t.album_id IS NOT NULL AND t.genre_id IN (SELECT genre_id FROM genre)
 ),
 best AS (
   SELECT album_id, genre_id AS best_genre_id, genre_revenue AS best_genre_revenue

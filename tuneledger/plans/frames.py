@@ -147,7 +147,10 @@ def dense_rank_desc(df: DataFrame, value: str, rank: str, *within: str) -> DataF
     if within:
         spec = Window.partitionBy(*within).orderBy(F.col(value).desc())
         return df.withColumn(rank, F.dense_rank().over(spec))
-    return df.join(_global_dense_rank(df.select(value), value, rank), value, "left")
+    # The rows are ranked and then joined, so they are written once instead of computed twice.
+    ensure_checkpoint_dir(df.sparkSession)
+    rows = df.checkpoint()
+    return rows.join(_global_dense_rank(rows.select(value), value, rank), value, "left")
 
 
 def _global_dense_rank(values: DataFrame, value: str, rank: str) -> DataFrame:

@@ -115,9 +115,9 @@ def upsert_invoices(
     for start in range(0, len(days), days_per_write):
         group = days[start : start + days_per_write]
         write += 1
-        daily = invoices.withColumn("day", F.to_date("loaded_at"))
-        incoming = daily.filter(F.col("day").between(F.lit(group[0][0]), F.lit(group[-1][0])))
-        merge_latest(incoming, "day").write.parquet(attempt_path(f"{target}/changes", write))
+        # A range of load times reaches the Parquet scan, which skips files and row groups outside it.
+        incoming = invoices.filter((F.col("loaded_at") >= F.lit(group[0][0]).cast("timestamp_ntz")) & (F.col("loaded_at") <= F.lit(group[-1][1])))
+        merge_latest(incoming.withColumn("day", F.to_date("loaded_at")), "day").write.parquet(attempt_path(f"{target}/changes", write))
         if write - base >= compact_every:
             merge_latest(_state_rows(spark, target, write, base)).write.parquet(attempt_path(f"{target}/base", write))
             base = write

@@ -19,7 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneledger.functions.columns import extract_close
-from tuneledger.operators import baskets, catalog, customers, hierarchy, lifecycle, models, quality, recommend, sketches
+from tuneledger.operators import (
+    baskets,
+    campaigns,
+    catalog,
+    customers,
+    hierarchy,
+    lifecycle,
+    models,
+    quality,
+    recommend,
+    revenue,
+    similarity,
+    sketches,
+)
 from tuneledger.sources.snapshot import clean_store_snapshot, load_store_snapshot, open_cleaned_store, open_snapshot
 from tuneledger.sources.store import Store
 
@@ -94,14 +107,23 @@ CLEAN_REPORTS: dict[str, Report] = {
     "track_fill_composer": quality.track_fill_composer,
     "dedup_playlists_folded": quality.dedup_playlists_folded,
     "invoice_total_reconciliation": quality.invoice_total_reconciliation,
+    "late_revenue_restatement": revenue.late_revenue_restatement,
+    "composer_revenue": revenue.composer_revenue,
+    "yearly_revenue_bridge": revenue.yearly_revenue_bridge,
+    "win_back_offers": _dated(campaigns.win_back_offers),
+    "churn_factors": _dated(campaigns.churn_factors),
+    "time_to_churn": _dated(campaigns.time_to_churn),
+    "campaign_test_groups": _dated(campaigns.campaign_test_groups),
 }
 
-# Models fitted on the cleaned store, each with the table of its results.
+# Models and similarities worked out on the cleaned store, each with the table of its results.
 MODEL_REPORTS: dict[str, Report] = {
     "customer_kmeans_segments": lambda store: _dated(models.customer_kmeans_segments)(store).members,
     "churn_prediction": lambda store: _dated(models.churn_prediction)(store).scored,
     "clv_prediction": lambda store: _dated(models.clv_prediction)(store).scored,
     "track_recommendations": lambda store: recommend.track_recommendations(store).ranked,
+    "similar_tracks_blocked": similarity.similar_tracks_blocked,
+    "genre_discovery_paths": campaigns.genre_discovery_paths,
 }
 
 # Audits of the raw snapshot.
