@@ -51,6 +51,8 @@ def rows():
     out += [(200, "\n".join([menu] * 1 + ["home about contact the whole shop menu  "] * 3 + ["buy"]), "shop", "x")]
     copied = "\n".join(prose(rng, 25) for _ in range(4))
     out += [(300 + i, copied, "shop", "x") for i in range(40)]
+    # Lines of characters that only some count as white space.
+    out += [(400, "\x85\n\x85\n\u2028\n\u2028\n\u2029\n\u2029\n", "a", "x")]
     return out
 
 
@@ -92,5 +94,38 @@ def test_a_copied_page_does_not_hide_a_shared_line(spark):
     assert len(texts) == 230 and not any("menu" in text for text in texts.values())
 
 
+@pytest.mark.parametrize("own_words", [6, 12, 25, 60])
+def test_pages_that_are_mostly_menu_are_judged_like_others(spark, own_words):
+    rng = random.Random(5)
+    menu = prose(rng, 60)
+    rows = [(i, f"{menu}\n{prose(rng, own_words)}", "shop", "x") for i in range(200)]
+    got = judge(spark.createDataFrame(rows, SCHEMA)).collect()
+    for row, (_, text, _, _) in zip(sorted(got), rows):
+        lengths = [len(line) for line in text.split("\n")]
+        assert row.left_percent == pytest.approx(100 * lengths[1] / sum(lengths))
+        assert len(row.removed) == 1 and row.kept == (row.left_percent >= 20)
+
+
+def test_verdicts_equal_brute_force(spark):
+    rng = random.Random(6)
+    lines = [prose(rng, 8) for _ in range(12)]
+    rows = []
+    for i in range(300):
+        shared = rng.choices(lines, weights=range(1, 13), k=rng.randint(0, 3))
+        rows.append((i, "\n".join([*shared, *[prose(rng, 9) for _ in range(rng.randint(0, 3))]]), rng.choice(["a", "b", None]), "x"))
+    rows += rows[:100]
+    used = {}
+    for _, text, host, _ in set(rows):
+        for line in {line.lower().strip() for line in text.split("\n") if line}:
+            used.setdefault((host, line), set()).add(text)
+    want = []
+    for doc_id, text, host, _ in rows:
+        sizes = [(len(line), len(used[host, line.lower().strip()]) < 15) for line in text.split("\n") if line]
+        left = sum(size for size, own in sizes if own)
+        want.append((doc_id, not expected(text)[-1] and 100 * left >= 20 * sum(size for size, _ in sizes)))
+    got = judge(spark.createDataFrame(rows, SCHEMA), max_line_documents=15).collect()
+    assert sorted((row.doc_id, row.kept) for row in got) == sorted(want)
+
+
 def test_empty_table(spark):
     assert judge(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -1,9 +1,10 @@
 """Quality rules: text statistics and cross-document line frequency.
 
-Lines that many independent documents of one host repeat are page furniture
+Lines that many different documents of one host repeat are page furniture
 (menus, notices, banners). They are removed, and a document that consists
-almost only of such lines is rejected. Everything runs as built-in Spark
-functions over one pass of the texts.
+almost only of such lines is rejected. Exact copies of a text count as one
+document. Everything runs as built-in Spark functions over one pass of the
+texts.
 """
 
 from __future__ import annotations
@@ -11,19 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneledger.llm.text import (
-    copy_marks,
-    read_table,
-    recurring,
-    row_key,
-    split_words,
-    with_copy_share,
-)
+from tuneledger.llm.text import read_table, row_key, split_words
 from tuneledger.session import ensure_checkpoint_dir
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
-BLANK = r"[\x20\x09-\x0D]*"
+#: What makes a line more than blank.
+VISIBLE = r"[^\x20\x09-\x0D]"
 
 
 def _folded(line: Column) -> Column:
@@ -91,7 +86,7 @@ def _profiles(documents: DataFrame) -> DataFrame:
     parts = rows.withColumns(
         {
             "words": split_words(F.col("text")),
-            "lines": F.filter(F.split("text", "\n"), lambda line: ~line.rlike(f"^{BLANK}$")),
+            "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(VISIBLE)),
         }
     )
     return _repeated_words(parts).select(
@@ -105,7 +100,6 @@ def _profiles(documents: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
         F.transform("lines", lambda line: F.struct(_folded(line).alias("line"), F.length(line).alias("size"))).alias("lines"),
-        copy_marks("words").alias("marks"),
     )
 
 
@@ -121,7 +115,7 @@ def judge(
     A document fails the base rules if it has fewer than ``min_words`` words
     or more than ``max_repeat_percent`` of them lie in repeated 8-word
     windows. It is depleted if lines that ``max_line_documents`` or more
-    independent documents of its host share hold all but ``min_left_percent``
+    different texts of its host share hold all but ``min_left_percent``
     of its characters. ``removed`` lists the hashes of those lines.
 
     NULL texts count as empty and fail; documents without a source form one
@@ -130,10 +124,15 @@ def judge(
     """
     ensure_checkpoint_dir(documents.sparkSession)
     profiles = _profiles(documents).checkpoint()
-    uses = with_copy_share(
-        profiles.select("host", "marks", F.array_distinct("lines.line").alias("lines"))
-    ).select("host", "share", F.explode("lines").alias("line"))
-    frequent = recurring(uses, ["host", "line"], max_line_documents)
+    # A row's hash covers its host and text, so copies have the same one and count once.
+    texts = profiles.groupBy("row_hash").agg(F.first("host").alias("host"), F.first("lines.line").alias("lines"))
+    frequent = (
+        texts.select("host", F.explode(F.array_distinct("lines")).alias("line"))
+        .groupBy("host", "line")
+        .agg(F.count("*").alias("documents"))
+        .where(F.col("documents") >= max_line_documents)
+        .select("host", "line")
+    )
     removed = (
         profiles.select("host", "row_id", "row_hash", F.explode(F.array_distinct("lines")).alias("entry"))
         .select("host", "row_id", "row_hash", "entry.line")
@@ -153,7 +152,7 @@ def judge(
         .withColumn("left_percent", F.when(F.col("removed").isNull(), 100.0).otherwise(100.0 * length(left) / length(F.col("lines"))))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("left_percent") >= min_left_percent))
-        .drop("lines", "marks", "host")
+        .drop("lines", "host")
     )
 
 
