@@ -107,7 +107,7 @@ def test_unrelated_texts_without_own_ids_all_stay(spark):
 def test_leaks_are_found_with_other_values(spark):
     rng = random.Random(9)
     question = "a train leaves the old station at {} and travels {} km to meet {} who waited {} hours for it in the rain"
-    items = [(1, question.format(8, 120, "Anna", 3)), (2, prose(rng, 40)), (2, prose(rng, 40)), (3, None), (4, "too short")]
+    items = [(1, question.format(8, 120, "Anna", 3)), (2, prose(rng, 40)), (2, prose(rng, 40)), (3, None), (4, ""), (None, prose(rng, 30))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     texts = [(1, prose(rng, 50) + " " + items[0][1] + " " + prose(rng, 50)), (2, question.format(9, 250, "Peter", 5)), (3, prose(rng, 500)), *ODD]
     documents = table(spark, texts)
@@ -134,6 +134,24 @@ def test_each_occurrence_of_an_item_is_judged_alone(spark):
     assert sorted((r.doc_id, r.item_id, r.reworded) for r in found) == [(1, 1, False), (2, 2, False), (3, 3, True), (5, 1, False), (6, 4, False)]
 
 
+def test_short_items_and_items_that_share_an_id_are_found(spark):
+    rng = random.Random(15)
+    items = [(None, prose(rng, 20)), (None, prose(rng, 20)), (5, prose(rng, 20)), (5, prose(rng, 20)), (6, "Gesoffen hab 12"), (7, "zzz")]
+    texts = [(i, f"{prose(rng, 30)} {text} {prose(rng, 30)}") for i, (_, text) in enumerate(items)] + [(9, "gesoffen hab 13"), (10, "zzzz")]
+    found = decontaminate.find_leaks(table(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, None), (1, None), (2, 5), (3, 5), (4, 6), (5, 7)]
+
+
+def test_a_text_of_very_many_numbers_stays_cheap(spark):
+    rng = random.Random(16)
+    question = "a baker sells {} loaves in the morning and {} loaves after noon so how many loaves are sold"
+    text = " ".join(str(rng.randint(0, 999)) for _ in range(100_000))
+    documents = table(spark, [(1, f"{text} {question.format(7, 9)} {text}"), (2, text)])
+    items = spark.createDataFrame([(1, question.format(12, 30)), (2, "1 2 3 4 5 6 7 8 9 10 11 12")], "item_id long, text string")
+    found = decontaminate.find_leaks(documents, items).collect()
+    assert [(r.doc_id, r.item_id, r.reworded) for r in found] == [(1, 1, True)]
+
+
 def test_licences_are_found_in_other_spelling(spark):
     mit = LICENSES[0][2]
     texts = [(1, "Copyright (c) 2020 Somebody\n\n" + mit.upper().replace(",", " ,")), (2, "Some text.\nreleased under the MIT licence\nMore."), (3, "MIT"), *ODD]

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tuneledger.llm.text import read_table, row_key
 
 WINDOW = 5
+#: Lengths of an item within which the parts of one occurrence lie.
+STRETCH = 4
 
 UNITS = "km|cm|mm|m|kg|mg|g|ml|l|h|min|s|hours?|minutes?|seconds?|days?|weeks?|years?|miles?|meters?|metres?|grams?|litres?|liters?|dollars?|euros?|cents?|percent"
 #: A capitalised word within a sentence, a unit after a number, a number.
@@ -26,42 +28,47 @@ SLOT = f"{NAME}|{UNIT}|{NUMBER}"
 MAY_HAVE_SLOT = r"[0-9]|\p{Lu}(?<=[\p{Ll},;] .)"
 
 
-def _template(text: Column) -> Column:
-    """The text with a typed placeholder for each slot."""
-    typed = F.regexp_replace(text, NAME, "§name")
-    typed = F.regexp_replace(typed, UNIT, " §unit")
-    return F.regexp_replace(typed, NUMBER, " §number ")
-
-
-def _windows(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """Per text: ``windows``, the hashes of its template windows, and ``slots``, place and value of each slot."""
-    typed = texts.withColumn("slotted", F.col("text").rlike(MAY_HAVE_SLOT))
-    tokens = typed.withColumn(
-        "tokens",
-        F.array_remove(
-            F.split(
-                F.lower(F.when(F.col("slotted"), _template(F.col("text"))).otherwise(F.col("text"))),
-                r"[^\p{L}\p{N}§]+",
-            ),
-            "",
-        ),
-    )
-    values = F.regexp_extract_all("text", F.lit(f"({SLOT})"), 1)
-    places = F.filter(
-        F.transform("tokens", lambda token, i: F.when(token.startswith("§"), i)), lambda place: place.isNotNull()
-    )
-    return tokens.select(
-        *keys,
-        F.transform(
-            F.slice("tokens", 1, F.greatest(F.size("tokens") - (WINDOW - 1), F.lit(0))),
-            lambda first, i: F.xxhash64(first, *[F.get("tokens", i + k) for k in range(1, WINDOW)]),
-        ).alias("windows"),
-        F.when(
-            F.col("slotted"),
-            F.zip_with(places, values, lambda at, value: F.struct(at.alias("at"), F.lower(value).alias("value"))),
-        ).alias("slots"),
+#: A token of a text whose slots are marked with a leading sign.
+TOKEN = rf"§{NUMBER}|§?[\p{{L}}\p{{N}}]+"
+
+
+def _tokens(text: Column) -> Column:
+    """Letters and digits of a text in runs; a slot keeps its spelling behind a sign."""
+    marked = F.regexp_extract_all(F.regexp_replace(text, SLOT, " §$0 "), F.lit(f"({TOKEN})"), 1)
+    plain = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    return F.when(text.rlike(MAY_HAVE_SLOT), marked).otherwise(plain)
+
+
+def _typed(token: Column) -> Column:
+    """A placeholder for a slot, the word itself in lower case otherwise."""
+    kind = F.when(token.rlike("^§[0-9]"), "§number").when(token.rlike(r"^§\p{Lu}"), "§name").otherwise("§unit")
+    return F.when(token.startswith("§"), kind).otherwise(F.lower(token))
+
+
+def _windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
+    """Add ``windows`` of each of the ``sizes``: the hash of their template, and the values of the slots in them.
+
+    A window carries its own few values only, so a text costs what its length
+    does however many slots it has.
+    """
+    rows = texts.withColumn("tokens", _tokens(F.col("text")))
+    slotted = F.exists("tokens", lambda token: token.startswith("§"))
+    rows = rows.withColumn("slotted", slotted).withColumn(
+        "typed", F.when(F.col("slotted"), F.transform("tokens", _typed)).otherwise(F.col("tokens"))
     )
 
+    def of_size(size: int) -> Column:
+        def window(_: Column, i: Column) -> Column:
+            # Very short texts are looked for as they are, as their template would be found everywhere.
+            words = [F.get("typed", i + k) if size == WINDOW else F.lower(F.ltrim(F.get("tokens", i + k), F.lit("§"))) for k in range(size)]
+            own = F.filter(F.slice("tokens", i + 1, size), lambda token: token.startswith("§"))
+            values = F.when(F.col("slotted") & F.lit(size == WINDOW), F.transform(own, F.lower))
+            return F.struct(F.xxhash64(F.lit(size), *words).alias("window"), i.alias("at"), values.alias("values"), F.lit(size).alias("size"))
+
+        return F.transform(F.slice("typed", 1, F.greatest(F.size("typed") - (size - 1), F.lit(0))), window)
+
+    return rows.withColumn("windows", F.concat(*map(of_size, sizes)))
+
 
 def _consistent(pairs: Column) -> Column:
     """Whether every value of the item has a single counterpart."""
@@ -90,45 +97,52 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float =
     to at least ``min_coverage``, with values that map consistently within the
     occurrence: doc_id, item_id, ``coverage``, ``reworded``
     (true if a value differs), and row_id and row_hash, which name the
-    document's row. Items below five words have no window and are not found;
-    NULL and empty texts contain nothing; repeated rows give one finding;
-    repeated item ids count as one item.
+    document's row. Items below five words are found where they stand
+    unchanged. NULL and empty texts contain nothing and are not contained;
+    repeated rows give one finding. Items that share an id, or have none, are
+    each looked for, and reported once per document.
     """
-    items = _windows(
-        benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text")).dropDuplicates(["item_id"]), ["item_id"]
-    ).select("item_id", F.size("windows").alias("length"), F.col("slots").alias("wanted"), F.posexplode_outer("windows").alias("place", "window"))
-    texts = documents.where(F.col("text").isNotNull()).select("doc_id", "text", *row_key("text"))
+    texts = benchmark.select("item_id", "text").where("text is not null").distinct()
+    tokens = F.size(_tokens(F.col("text")))
+    # An item below the usual size has one window, its whole; there are only so many such sizes.
+    short = [row.size for row in texts.select(tokens.alias("size")).where(f"size between 1 and {WINDOW - 1}").distinct().collect()]
+    items = (
+        _windows(texts, [WINDOW, *short])
+        .withColumn("words", F.size("tokens"))
+        .select("item_id", F.xxhash64("text").alias("item"), "words", F.explode("windows").alias("theirs"))
+        .where(F.col("theirs.size") == F.least("words", F.lit(WINDOW)))
+        .select("item_id", "item", F.greatest(F.col("words") - (WINDOW - 1), F.lit(1)).alias("length"), "theirs", "theirs.window")
+    )
     found = (
-        _windows(texts, ["doc_id", "row_id", "row_hash"])
+        _windows(documents.where(F.col("text").isNotNull()).select("doc_id", "text", *row_key("text")), [WINDOW, *short])
         # The outer form keeps Spark from computing the windows once more for a size filter below it.
-        .select("doc_id", "row_id", "row_hash", "slots", F.posexplode_outer("windows").alias("at", "window"))
+        .select("doc_id", "row_id", "row_hash", F.explode_outer("windows").alias("ours"))
+        .select("*", "ours.window")
         .join(items, "window")
     )
-    shift = F.col("at") - F.col("place")
-    inside = F.filter("wanted", lambda slot: slot["at"].between(F.col("place"), F.col("place") + (WINDOW - 1)))
-    pairs = F.transform(
-        inside,
-        lambda slot: F.struct(
-            slot["value"].alias("theirs"),
-            F.get(F.filter("slots", lambda own: own["at"] == slot["at"] + shift), F.lit(0))["value"].alias("ours"),
-        ),
+    none = F.array().cast("array<string>")
+    pairs = F.zip_with(
+        F.coalesce("theirs.values", none),
+        F.coalesce("ours.values", none),
+        lambda theirs, ours: F.struct(theirs.alias("theirs"), ours.alias("ours")),
     )
     changed = F.exists("pairs", lambda pair: ~pair["theirs"].eqNullSafe(pair["ours"]))
-    document = ["doc_id", "row_id", "row_hash", "item_id", "length"]
+    document = ["doc_id", "row_id", "row_hash", "item_id", "item", "length"]
+    shift = F.col("ours.at") - F.col("theirs.at")
     aligned = (
-        found.select(*document, "place", shift.alias("shift"), pairs.alias("pairs"))
+        found.select(*document, F.col("theirs.at").alias("place"), shift.alias("shift"), pairs.alias("pairs"))
         # A window of placeholders alone, as in a row of numbers, says nothing unless its values agree.
-        .where(F.col("pairs").isNull() | (F.size("pairs") < WINDOW) | ~changed)
+        .where((F.size("pairs") < WINDOW) | ~changed)
         .groupBy(*document, "shift")
         .agg(F.collect_set("place").alias("places"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
         .where(_consistent(F.col("pairs")))
     )
-    # Inserted words split an occurrence into parts with other shifts. Parts meet within two overlapping
-    # stretches of the document, and within all of it for an item whose parts are far apart.
-    stretch = F.floor(F.col("shift") / F.col("length"))
+    # Inserted words split an occurrence into parts with other shifts. Parts meet within overlapping stretches
+    # of a few times the item's length, so there are never more of them than such a stretch has words.
+    stretch = F.floor(F.col("shift") / (STRETCH * F.col("length")))
     part = F.struct(F.size("places").alias("size"), (~changed).alias("verbatim"), F.col("shift"), F.col("places"), F.col("pairs"))
     occurrences = (
-        aligned.select(*document, part.alias("part"), F.explode(F.array(stretch, stretch + 1, F.lit(None))).alias("stretch"))
+        aligned.select(*document, part.alias("part"), F.explode(F.array(stretch, stretch + 1)).alias("stretch"))
         .groupBy(*document, "stretch")
         .agg(F.sort_array(F.collect_list("part"), asc=False).alias("parts"))
         .select(*document, _joined(F.col("parts")).alias("joined"))
@@ -137,7 +151,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float =
     )
     best = F.max(F.struct("coverage", (~changed).alias("verbatim"))).alias("best")
     return (
-        occurrences.groupBy(*document)
+        occurrences.groupBy("doc_id", "row_id", "row_hash", "item_id")
         .agg(best)
         .select("doc_id", "item_id", "best.coverage", (~F.col("best.verbatim")).alias("reworded"), "row_id", "row_hash")
     )
