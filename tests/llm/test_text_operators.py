@@ -104,6 +104,37 @@ def test_unrelated_texts_without_own_ids_all_stay(spark):
     assert sorted(kept, key=repr) == sorted([texts[0], (9, texts[1][1]), *texts[2:]], key=repr)
 
 
+def test_classes_hold_the_links_of_all_pairs(spark):
+    rng = random.Random(17)
+    texts = []
+    for _ in range(12):
+        words = prose(rng, rng.randint(40, 250)).split()
+        for _ in range(10):
+            edited = [word if rng.random() > 0.012 else "edit" for word in words]
+            cut = rng.randint(0, len(words) // 12)
+            texts.append((len(texts), " ".join(edited[cut:])))
+    shingles = [near_duplicates.labelled_shingles(text) for _, text in texts]
+    links = [
+        (i, j)
+        for i in range(len(texts))
+        for j in range(i)
+        if near_duplicates.aligned_similarity(shingles[i], shingles[j]) >= near_duplicates.SIMILARITY
+    ]
+    found = {r.doc_id: r.class_id for r in near_duplicates.classes(table(spark, texts)).collect()}
+    assert len(links) > 200 and sum(found[i] == found[j] for i, j in links) >= 0.9 * len(links)
+    assert all(i // 10 == found[i] // 10 for i in found)
+
+
+def test_many_copies_without_ids_stay_cheap(spark):
+    rng = random.Random(18)
+    words = prose(rng, 200).split()
+    near = " ".join([*words[:-1], "other"])
+    texts = [(None, " ".join(words))] * 5000 + [(None, near)] * 5000
+    documents = table(spark, texts)
+    assert len({r.class_id for r in near_duplicates.classes(documents).collect()}) == 1
+    assert near_duplicates.keep_one(documents).count() == 1
+
+
 def test_leaks_are_found_with_other_values(spark):
     rng = random.Random(9)
     question = "a train leaves the old station at {} and travels {} km to meet {} who waited {} hours for it in the rain"

@@ -50,16 +50,21 @@ def _unpacked_counts(rows: pd.DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
     return keys, np.array([np.concatenate([_unpack(part) for part in rows[column]]) for column in ("target", "overall")])
 
 
+def _hashes(words: list[str]) -> np.ndarray:
+    return pd.util.hash_array(np.array(words, object), categorize=False)
+
+
 class _Chunk:
     """The n-grams of a chunk: ``keys``, their ``counts`` (target, overall), and the ``places`` of every word and pair in them."""
 
     def __init__(self, rows: pd.DataFrame, targets: pd.Series) -> None:
-        words = [text.lower().split() if isinstance(text, str) else [] for text in rows["text"]]
+        # Text by text, so that a chunk's words are never held all at once.
+        words = [_hashes(text.lower().split() if isinstance(text, str) else []) for text in rows["text"]]
         self.sizes = np.array([len(own) for own in words], np.int64)
         self.document = np.repeat(np.arange(len(words)), self.sizes)
         self.first = np.diff(self.document, prepend=-1) > 0
         self.in_target = (rows["doc_id"].isin(targets.dropna()) & rows["doc_id"].notna()).to_numpy(bool)[self.document]
-        hashes = pd.util.hash_array(np.array([word for own in words for word in own], object), categorize=False)
+        hashes = np.concatenate(words)
         before = np.where(self.first, np.uint64(0), np.roll(hashes, 1))
         pairs = before * np.uint64(0x9E3779B97F4A7C15) + hashes * np.uint64(0xC2B2AE3D27D4EB4F)
         found = (np.concatenate([hashes, pairs]) >> np.uint64(64 - KEY_BITS)).astype(np.int64) + 1
