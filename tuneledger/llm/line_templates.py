@@ -1,21 +1,27 @@
 """Line deduplication by a log-template tree of fixed depth.
 
-A line descends through its token count, its leading tokens and one of a few
-slots. Tokens with digits and all tokens of the slot are variable fields; the
-rest must agree. A template that recurs across independent documents is
-boilerplate, and its lines are dropped from every document.
+A line descends through its token count and its leading tokens. What follows
+is cut into quarters, of which any two may hold variable fields; the other two
+must agree, as must the leading tokens. Tokens with digits may always vary. A
+template that recurs across different texts is boilerplate, and its lines are
+dropped from every document. Long lines are prose, not templates, and must
+agree in all but their numbers.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneledger.llm.text import copy_marks, read_table, recurring, row_key, split_words, with_copy_share
+from tuneledger.llm.text import read_table, row_key, split_words
 from tuneledger.session import ensure_checkpoint_dir
 
-LEADING_TOKENS = 3
-SLOTS = 4
+LEADING_TOKENS = 2
+QUARTERS = 4
+#: Lines of more tokens have no variable fields but their numbers.
+LONGEST_TEMPLATE = 30
 
 
 def _tokens(line: Column) -> Column:
@@ -25,41 +31,36 @@ def _tokens(line: Column) -> Column:
 
 
 def _leaves(tokens: Column) -> Column:
-    """Leaf of the tree for each slot: a hash of all that the template fixes."""
+    """Leaves that a line reaches: a hash of all that the template fixes, for each two quarters that must agree."""
     body = F.greatest(F.size(tokens) - LEADING_TOKENS, F.lit(0))
 
     def bound(k: int) -> Column:
-        return F.floor(body * k / SLOTS).cast("int")
-
-    parts = F.array(
-        *[
-            F.xxhash64(F.slice(tokens, bound(k) + (LEADING_TOKENS + 1), bound(k + 1) - bound(k)))
-            for k in range(SLOTS)
-        ]
+        return F.floor(body * k / QUARTERS).cast("int")
+
+    def part(k: int) -> Column:
+        return F.xxhash64(F.lit(k), F.slice(tokens, bound(k) + (LEADING_TOKENS + 1), bound(k + 1) - bound(k)))
+
+    head = F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEADING_TOKENS))
+    known = F.struct(head.alias("head"), F.array(*map(part, range(QUARTERS))).alias("parts"))
+    # The hashes are worked out once and then combined.
+    return F.flatten(
+        F.transform(
+            F.array(known),
+            lambda leaf: F.array(*[F.xxhash64(leaf["head"], leaf["parts"][a], leaf["parts"][b]) for a, b in combinations(range(QUARTERS), 2)]),
+        )
     )
-    return F.struct(F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEADING_TOKENS)).alias("head"), parts.alias("parts"))
 
 
 def _templates(text: Column) -> Column:
-    """For every line of a text, the leaves it reaches (one for each slot); empty for blank lines."""
-    split = F.transform(F.split(text, "\n"), _tokens)
-    leaves = F.transform(split, lambda tokens: F.when(F.size(tokens) > 0, _leaves(tokens)))
+    """For every line of a text, the leaves it reaches; NULL for blank lines."""
     return F.transform(
-        leaves,
-        lambda leaf: F.when(
-            leaf.isNotNull(),
-            F.array(
-                *[
-                    F.xxhash64(leaf["head"], F.lit(slot), *[leaf["parts"][k] for k in range(SLOTS) if k != slot])
-                    for slot in range(SLOTS)
-                ]
-            ),
-        ),
+        F.transform(F.split(text, "\n"), _tokens),
+        lambda tokens: F.when(F.size(tokens) > LONGEST_TEMPLATE, F.array(F.xxhash64(tokens))).when(F.size(tokens) > 0, _leaves(tokens)),
     )
 
 
 def drop_templates(documents: DataFrame, min_documents: int = 20) -> DataFrame:
-    """``documents`` without lines whose template ``min_documents`` independent documents share.
+    """``documents`` without lines whose template ``min_documents`` different texts share.
 
     Adds ``n_dropped``, the number of lines taken out of each text. NULL texts
     stay NULL, blank lines stay, every row is kept (its text may become
@@ -67,19 +68,17 @@ def drop_templates(documents: DataFrame, min_documents: int = 20) -> DataFrame:
     through, except that a column named ``n_dropped`` is replaced.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    parsed = (
-        documents.select("doc_id", "text", split_words(F.col("text")).alias("words"))
-        .select(
-            *row_key("text"),
-            _templates(F.col("text")).alias("lines"),
-            copy_marks("words").alias("marks"),
-        )
-        .checkpoint()
+    parsed = documents.select(*row_key("text"), _templates(F.col("text")).alias("lines")).checkpoint()
+    # Copies have the same hash and count as one text.
+    leaves = F.array_distinct(F.flatten(F.filter("lines", lambda leaves: leaves.isNotNull())))
+    shared = (
+        parsed.dropDuplicates(["row_hash"])
+        .select(F.explode(leaves).alias("leaf"))
+        .groupBy("leaf")
+        .agg(F.count("*").alias("texts"))
+        .where(F.col("texts") >= min_documents)
+        .select("leaf")
     )
-    uses = with_copy_share(
-        parsed.select("marks", F.array_distinct(F.flatten(F.filter("lines", lambda x: x.isNotNull()))).alias("leaves"))
-    ).select("share", F.explode("leaves").alias("leaf"))
-    shared = recurring(uses, ["leaf"], min_documents)
     dropped = (
         parsed.dropDuplicates(["row_id", "row_hash"])
         .select("row_id", "row_hash", F.posexplode("lines").alias("line", "leaves"))

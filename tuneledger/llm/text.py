@@ -1,4 +1,4 @@
-"""Shared column helpers for documents: words, lines, and copy-aware document counts."""
+"""Shared helpers for documents: reading tables, words, and keys that name a row by its content."""
 
 from __future__ import annotations
 
@@ -8,12 +8,6 @@ from pyspark.sql import functions as F
 #: What separates words: the six ASCII white-space characters.
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 
-#: Nano-documents per document, so that shares of a document add up exactly.
-WHOLE = 1_000_000_000
-
-#: Marks by which copies of a text are told.
-MARKS = 12
-
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """One Parquet table of a folder, by any path that Spark can read."""
@@ -31,46 +25,3 @@ def row_key(*columns: str) -> list[Column]:
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("row_id"),
         F.xxhash64(*columns).alias("row_hash"),
     ]
-
-
-def copy_marks(words: str) -> Column:
-    """The smallest hashes of three words in a row, from a column of words.
-
-    Two texts share about as many of their marks as they share text. A common
-    line alone gives two texts few marks in common, unless they hold little
-    else.
-    """
-    starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(1)))
-    shingles = F.transform(starts, lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)))
-    return F.slice(F.sort_array(F.array_distinct(shingles)), 1, MARKS)
-
-
-def with_copy_share(documents: DataFrame) -> DataFrame:
-    """Replace ``marks`` by ``share``: a document's part, in nano-documents, of its group of copies.
-
-    Copies have two thirds of their marks in common.
-    """
-    kinds = documents.groupBy("marks").agg(F.count("*").alias("equal")).withColumn("copy", F.xxhash64("marks"))
-    placed = kinds.select("copy", "equal", F.ceil(F.size("marks") * 2 / 3).cast("int").alias("needed"), F.explode("marks").alias("mark"))
-    common = placed.groupBy("mark").agg(F.sum("equal").alias("holders"), F.count("*").alias("kinds")).where("kinds > 1")
-    near = (
-        placed.join(common, "mark")
-        .groupBy("copy", "needed")
-        .agg(F.sort_array(F.collect_list("holders"), asc=False).alias("holders"))
-        .select("copy", F.get("holders", F.col("needed") - 1).alias("near"))
-    )
-    sizes = kinds.select("copy", "equal").join(near, "copy", "left").select("copy", F.greatest("equal", "near").alias("copies"))
-    return (
-        documents.withColumn("copy", F.xxhash64("marks"))
-        .join(sizes, "copy")
-        .select(*[c for c in documents.columns if c != "marks"], F.ceil(F.lit(WHOLE) / F.col("copies")).alias("share"))
-    )
-
-
-def recurring(uses: DataFrame, keys: list[str], min_documents: int) -> DataFrame:
-    """Keys used by at least ``min_documents`` independent documents.
-
-    ``uses`` has one row per document and key with the document's ``share``.
-    A group of copies counts as about one document, however large it is.
-    """
-    return uses.groupBy(*keys).agg(F.sum("share").alias("shares")).where(F.col("shares") >= min_documents * WHOLE).select(*keys)
