@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tuneledger.llm.text import read_table
 
-CHUNK_CHARS = 8_000_000
+CHUNK_CHARS = 5_000_000
 PAIR_WEIGHT = 0.6
 SMOOTHING = 0.1
 #: Tokens' worth of probability that both models keep for words they have not seen.
