@@ -31,7 +31,7 @@ from tuneledger.plans import mart, merge, report_run
 from tuneledger.session import new_work_dir
 from tuneledger.sources import names, snapshot
 from tuneledger.sources.store import Store, open_store, scan_table
-from tuneledger.streaming import invoices as streams
+from tuneledger.streaming import invoices as streams, lapses
 
 
 def _store(spark: SparkSession, source: str) -> Store:
@@ -474,6 +474,12 @@ def stream_invoice_line_dedup(spark: SparkSession, source: str) -> DataFrame:
     return streams.read_stream_output(spark, f"{work}/lines", "invoice_line")
 
 
+def stream_lapse_alerts(spark: SparkSession, source: str) -> DataFrame:
+    work = new_work_dir(spark, "stream_lapse_alerts")
+    lapses.lapse_alerts(spark, source, f"{work}/alerts", f"{work}/checkpoint", pattern="invoice.parquet")
+    return lapses.read_lapse_alerts(spark, f"{work}/alerts")
+
+
 # Models. Each run writes its centres or fitted model and held-out quality
 # under a new folder of the work area; the report date is the extract close.
 
