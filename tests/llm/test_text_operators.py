@@ -198,9 +198,18 @@ def test_full_and_embedded_licences_are_found(spark):
         (1, "MIT License\n\nCopyright (c) 2020 Somebody\n\n" + mit),
         (2, "/*\n * " + mit.replace("\n", "\n * ") + "\n */\n\nint main() { return 0; }"),
         (3, "Notes first.\n\n" + bsd),
+        (4, "A page on a single line. " + " ".join(mit.split()) + " More of the page. " + " ".join(full["Unlicense"].split())),
+        (5, "Cut off: " + mit[: len(mit) // 2]),
+        (6, "Notes first.\nLicensed under the Apache License, Version 2.0."),
         *[(10 + i, text) for i, text in enumerate(full.values())],
     ]
-    found = {(r.doc_id, r.license) for r in licenses.scan(table(spark, texts)).collect()}
+    places = {(r.doc_id, r.license, r.found_in) for r in licenses.scan(table(spark, texts)).collect()}
+    assert {row for row in places if row[0] in (4, 5, 6)} == {
+        (4, "MIT", "paragraphs"),
+        (4, "Unlicense", "paragraphs"),
+        (6, "Apache-2.0", "line"),
+    }
+    found = {row[:2] for row in places}
     assert {(1, "MIT"), (2, "MIT"), (3, "BSD-3-Clause"), *[(10 + i, name) for i, name in enumerate(full)]} <= found
     assert not [pair for pair in found if pair[1].endswith("-or-later")]
 

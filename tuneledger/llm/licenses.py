@@ -3,12 +3,17 @@
 Case, punctuation, copyright lines and equivalent spellings are normalised
 away. The digest of an entire text then meets the digests of known licences
 in a hash join. An entire text is the document, one of its paragraphs, or one
-of its lines, so notices inside longer documents are found as well. Licences
-of several paragraphs are also looked for anywhere in a document.
+of its lines, so notices inside longer documents are found as well. A licence
+of several paragraphs may stand anywhere: wherever a document begins like
+one, the digest of as many characters as that licence has is looked up too.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from hashlib import sha256
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +34,8 @@ HOLDERS = [
 ]
 #: What is not a letter or digit, and the number of a list item.
 NOISE = r"^[^\p{L}\p{N}]*[0-9]{1,2}[.)]\s|[^\p{L}\p{N}]+"
+#: So many canonical characters tell where a licence may begin.
+START = 24
 #: Where a licence can be found, the largest first.
 KINDS = ["document", "paragraphs", "paragraph", "line"]
 
@@ -46,21 +53,17 @@ def _canonical_lines(text: Column) -> Column:
     return F.transform(F.split(general, "\n"), lambda line: F.regexp_replace(line, NOISE, ""))
 
 
-def _unit(kind: Column, **values: Column) -> Column:
-    """A text still to be looked up, or a licence already found."""
-    return F.struct(kind.alias("kind"), *[values.get(name, F.lit(None)).cast("string").alias(name) for name in ("text", "license", "terms")])
-
-
-def _units(lines: str) -> Column:
-    """Kind and canonical text of the document, its paragraphs and its lines; each text once, as the largest kind."""
+def _units(lines: str, passages: Column) -> Column:
+    """Kind and canonical text of the document, its paragraphs and lines, each text once as the largest kind, and its ``passages``."""
     whole = F.array_join(lines, "")
     paragraphs = F.transform(F.split(F.array_join(lines, "\n"), "\n\n+"), lambda part: F.replace(part, F.lit("\n"), F.lit("")))
 
     def of(kind: str, texts: Column) -> Column:
-        return F.transform(texts, lambda part: _unit(F.lit(kind), text=part))
+        return F.transform(texts, lambda part: F.struct(F.lit(kind).alias("kind"), part.alias("text")))
 
     return F.concat(
         of("document", F.array(whole)),
+        of("paragraphs", passages),
         of("paragraph", F.array_except(paragraphs, F.array(whole))),
         of("line", F.array_except(F.col(lines), F.concat(paragraphs, F.array(whole)))),
     )
@@ -72,32 +75,26 @@ def _canonical_texts(spark: SparkSession, texts: list[str]) -> list[str]:
     return [row.text for row in rows.select("at", F.array_join(_canonical_lines(F.col("text")), "").alias("text")).orderBy("at").collect()]
 
 
-def _passages(spark: SparkSession, whole: Column) -> Column:
-    """The known licences of several paragraphs that stand anywhere in a document's canonical text."""
-    full = full_texts()
-    notices = [known for known in LICENSES if "\n\n" in known[2]]
-    texts = _canonical_texts(spark, [*[row[2] for row in full], *[row[2] for row in notices], *[row[3] for row in full]])
+def _passages(whole: Column, known: list[str], appendices: list[str]) -> Column:
+    """Parts of a document's canonical text that begin like a ``known`` text, cut to the length of each such text."""
+    sizes: dict[str, set[int]] = {}
+    for text in known:
+        sizes.setdefault(text[:START], set()).add(len(text))
     # The advice after a licence quotes notices that the document itself does not give.
     given = whole
-    for appendix in filter(None, texts[len(full) + len(notices) :]):
+    for appendix in appendices:
         given = F.replace(given, F.lit(appendix), F.lit(""))
-    found = []
-    for i, (known, text) in enumerate(zip([*full, *notices], texts)):
-        kind = F.when(whole == text, "document").otherwise("paragraphs")
-        row = _unit(kind, license=F.lit(known[0]), terms=F.lit(known[1]))
-        found.append(F.when(F.contains(whole if i < len(full) else given, F.lit(text)), row))
-    return F.array_compact(F.array(*found))
+    begun = "|".join(f"{start}.{{0,{max(own) - START}}}" for start, own in sizes.items())
+    # Looking ahead leaves the text to the next match, so that a notice within a licence is seen too.
+    found = F.regexp_extract_all(given, F.lit(f"(?=({begun}))"), F.lit(1))
+    lengths = F.create_map(*[part for start, own in sizes.items() for part in (F.lit(start), F.array(*map(F.lit, sorted(own))))])
 
+    def cut(part: Column) -> Column:
+        fitting = F.filter(lengths[F.left(part, F.lit(START))], lambda size: size <= F.length(part))
+        return F.transform(fitting, lambda size: F.left(part, size))
 
-def known_digests(spark: SparkSession) -> DataFrame:
-    """Digest, SPDX identifier and terms of every known licence text."""
-    known = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in zip(("license", "terms", "text"), row)]) for row in LICENSES])
-    return (
-        spark.range(1)
-        .select(F.explode(known).alias("known"))
-        .select("known.license", "known.terms", F.sha2(F.array_join(_canonical_lines(F.col("known.text")), ""), 256).alias("digest"))
-        .dropDuplicates(["digest"])
-    )
+    any_begun = reduce(or_, [F.contains(whole, F.lit(start)) for start in sizes])
+    return F.when(any_begun, F.flatten(F.transform(found, cut))).otherwise(F.array().cast("array<string>"))
 
 
 def scan(documents: DataFrame) -> DataFrame:
@@ -109,19 +106,26 @@ def scan(documents: DataFrame) -> DataFrame:
     repeated rows give one.
     """
     spark = documents.sparkSession
-    lines = documents.select("doc_id", _canonical_lines(F.col("text")).alias("lines"))
+    full = full_texts()
+    known = [*LICENSES, *[row[:3] for row in full]]
+    texts = _canonical_texts(spark, [*[row[2] for row in known], *[row[3] for row in full]])
+    several = [text for row, text in zip(known, texts) if "\n\n" in row[2]]
+    appendices = [text for text in texts[len(known) :] if text]
+    # A few dozen rows, whatever the size of the corpus. Of texts that are alike the first counts.
+    named = {sha256(text.encode()).hexdigest(): row[:2] for row, text in reversed([*zip(known, texts)])}
+    rows = [F.struct(*map(F.lit, (digest, *names))) for digest, names in named.items()]
+    digests = spark.range(1).select(F.inline(F.array(*rows)).alias("digest", "license", "terms"))
+
     units = (
-        lines.withColumn("whole", F.array_join("lines", ""))
+        documents.select("doc_id", _canonical_lines(F.col("text")).alias("lines"))
+        .withColumn("passages", _passages(F.array_join("lines", ""), several, appendices))
         # The outer form keeps Spark from computing the units once more for a size filter below it.
-        .select("doc_id", F.explode_outer(F.concat(_units("lines"), _passages(spark, F.col("whole")))).alias("unit"))
-        .where("unit.text != '' or unit.license is not null")
-        .select("doc_id", "unit.*", F.sha2("unit.text", 256).alias("digest"))
+        .select("doc_id", F.explode_outer(_units("lines", F.col("passages"))).alias("unit"))
+        .where("unit.text != ''")
+        .select("doc_id", "unit.kind", F.sha2("unit.text", 256).alias("digest"))
     )
-    known = F.broadcast(known_digests(spark).toDF("known_license", "known_terms", "digest"))
     return (
-        units.join(known, "digest", "left")
-        .select("doc_id", F.coalesce("license", "known_license").alias("license"), F.coalesce("terms", "known_terms").alias("terms"), "kind")
-        .where("license is not null")
+        units.join(F.broadcast(digests), "digest")
         .groupBy("doc_id", "license", "terms")
         .agg(F.min(F.array_position(F.lit(KINDS), F.col("kind"))).alias("rank"))
         .select("doc_id", "license", "terms", F.element_at(F.lit(KINDS), F.col("rank").cast("int")).alias("found_in"))
