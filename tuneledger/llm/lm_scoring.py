@@ -9,7 +9,8 @@ are taken out of the counts that judge it.
 The models grow with the corpus, so no worker holds them whole. Documents lie
 in chunks of bounded size. Each chunk sends its distinct n-grams with their
 counts to buckets, which add them up and tell each chunk the totals of the
-n-grams it shares with others.
+n-grams it shares with others. It sends rows only to the buckets of its own
+n-grams, so rows never outnumber n-grams, however many chunks there are.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneledger.llm.text import read_table
+from tuneledger.llm.text import equal_runs, read_table
 
 CHUNK_CHARS = 5_000_000
 PAIR_WEIGHT = 0.6
@@ -112,10 +113,9 @@ def score(documents: DataFrame, targets: DataFrame, chunk_chars: int = CHUNK_CHA
         sent = []
         if len(rows):
             own = _Chunk(rows, wanted["doc_id"])
-            edges = np.searchsorted(own.keys, [(i << KEY_BITS) // chunks for i in range(1, chunks)])
-            for bucket, (a, b) in enumerate(zip([0, *edges], [*edges, len(own.keys)])):
-                if b > a:
-                    sent.append((bucket, rows["chunk"].iloc[0], *_packed_counts(own.keys[a:b], own.counts[:, a:b])))
+            buckets = (np.maximum(own.keys - 1, 0) >> (KEY_BITS - 32)) * chunks >> 32
+            for bucket, a, b in equal_runs(buckets):
+                sent.append((bucket, rows["chunk"].iloc[0], *_packed_counts(own.keys[a:b], own.counts[:, a:b])))
         return pd.DataFrame(sent, columns=["bucket", "chunk", "gaps", "target", "overall"])
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:

@@ -3,8 +3,10 @@
 Every window of a fixed number of words gets a Rabin-Karp hash. Documents lie
 in chunks by id. A chunk sends each of its distinct hashes once, so that no
 passage is hot however often it occurs; the hashes meet in buckets, which tell
-each chunk what earlier chunks hold already. Overlapping repeated windows
-merge into maximal intervals, whose words go.
+each chunk what earlier chunks hold already. A chunk sends rows only to the
+buckets of its own hashes, so rows never outnumber windows, however many
+chunks there are. Overlapping repeated windows merge into maximal intervals,
+whose words go.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneledger.llm.text import read_table
+from tuneledger.llm.text import equal_runs, read_table
 
 WINDOW = 20
 CHUNK_CHARS = 8_000_000
@@ -82,9 +84,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, chunk_chars: int
 
     def send(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         hashes = np.unique(_read(rows, window)[2])
-        edges = [(i << 64) // buckets for i in range(1, buckets)]
-        parts = np.split(hashes, np.searchsorted(hashes, np.array(edges, np.uint64)))
-        sent = [(i, key[0], part.tobytes()) for i, part in enumerate(parts) if len(part)]
+        bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+        sent = [(number, key[0], hashes[a:b].tobytes()) for number, a, b in equal_runs(bucket)]
         return pd.DataFrame(sent, columns=["bucket", "chunk", "hashes"])
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,12 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_BREAK), "")
 
 
+def equal_runs(numbers: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Each run of equal neighbours: their number, where it starts and where it ends (exclusive)."""
+    starts = np.flatnonzero(np.diff(numbers, prepend=numbers[:1] - 1))
+    return zip(numbers[starts].tolist(), starts, np.append(starts[1:], len(numbers)))
+
+
 def row_key(*columns: str) -> list[Column]:
     """Two columns that name a row by its content, so that joins survive NULL and repeated ids."""
     return [
