@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
+from tuneledger import jobs
 from tuneledger.plans import merge
+from tuneledger.sources.schemas import schema_of
 from tuneledger.sources.store import scan_table
 from tuneledger.streaming import invoices as streams
 
@@ -216,3 +221,21 @@ def test_upsert_resumes_after_a_batch_stopped_before_its_ledger_entry(spark, tmp
     want = feed.groupBy("invoice_id").agg(F.max_by(F.struct(*feed.columns), "loaded_at").alias("r")).select("r.*")
     ok, why = same_rows(merge.read_current(spark, target).collect(), want.collect())
     assert ok, why
+
+
+@pytest.mark.parametrize("files", [None, 3])
+def test_stream_jobs_read_a_table_of_one_file_or_a_folder(spark, tmp_path, files):
+    # Made-up invoices and lines; the third invoice is late.
+    day = dt.datetime(2024, 5, 1, 12)
+    invoices = [(i, i % 2, day, "USA", Decimal(i), day + dt.timedelta(days=30 * (i == 3))) for i in range(1, 7)]
+    lines = [(i, i, 1, Decimal(1), 1) for i in range(1, 7)]
+    for table, rows in (("invoice", invoices), ("invoice_line", lines)):
+        path = f"{tmp_path}/{table}.parquet"
+        frame = spark.createDataFrame(rows, schema_of(table))
+        if files:
+            frame.repartition(files).write.parquet(path)
+        else:
+            frame.toPandas().to_parquet(path, coerce_timestamps="us")
+    source = str(tmp_path)
+    assert {r.invoice_id for r in jobs.invoice_stream_ingest(spark, source).collect()} == {1, 2, 4, 5, 6}
+    assert jobs.stream_invoice_line_dedup(spark, source).count() == 6

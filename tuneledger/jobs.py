@@ -433,8 +433,16 @@ def store_report_run(spark: SparkSession, source: str) -> DataFrame:
     return report_run.store_report_run(spark, source, new_work_dir(spark, "store_report_run"))
 
 
-# Incremental loads. Streams read the table's Parquet file in the source folder
-# as a file stream; each call keeps its checkpoint and tables in a new folder.
+# Incremental loads. Streams read the table's Parquet files, one or a folder of
+# them, as a file stream; each call keeps its checkpoint and tables in a new folder.
+
+
+def _landing(source: str, table: str) -> str:
+    """Where a stream finds the table's files.
+
+    A stream takes a plain path for a folder only; a pattern also matches a table that is a single file.
+    """
+    return f"{source}/{table}.parque[t]"
 
 
 def invoice_upsert_merge(spark: SparkSession, source: str) -> DataFrame:
@@ -447,7 +455,7 @@ def invoice_upsert_merge(spark: SparkSession, source: str) -> DataFrame:
 def invoice_stream_ingest(spark: SparkSession, source: str) -> DataFrame:
     work = new_work_dir(spark, "invoice_stream_ingest")
     streams.ingest_invoices(
-        spark, source, f"{work}/main", f"{work}/quarantine", f"{work}/checkpoint", pattern="invoice.parquet"
+        spark, _landing(source, "invoice"), f"{work}/main", f"{work}/quarantine", f"{work}/checkpoint", pattern="*"
     )
     return streams.read_ingested(spark, f"{work}/main")
 
@@ -469,7 +477,7 @@ def stream_customer_last_purchase(spark: SparkSession, source: str) -> DataFrame
 def stream_invoice_line_dedup(spark: SparkSession, source: str) -> DataFrame:
     work = new_work_dir(spark, "stream_invoice_line_dedup")
     streams.dedup_invoice_lines_stream(
-        spark, source, f"{work}/lines", f"{work}/checkpoint", pattern="invoice_line.parquet"
+        spark, _landing(source, "invoice_line"), f"{work}/lines", f"{work}/checkpoint", pattern="*"
     )
     return streams.read_stream_output(spark, f"{work}/lines", "invoice_line")
 
