@@ -470,7 +470,7 @@ def stream_daily_country_revenue(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_customer_last_purchase(spark: SparkSession, source: str) -> DataFrame:
     work = new_work_dir(spark, "stream_customer_last_purchase")
-    streams.customer_last_purchase(spark, source, f"{work}/customers", f"{work}/checkpoint", pattern="invoice.parquet")
+    streams.customer_last_purchase(spark, _landing(source, "invoice"), f"{work}/customers", f"{work}/checkpoint", pattern="*")
     return streams.read_customer_last_purchase(spark, f"{work}/customers")
 
 
