@@ -463,7 +463,7 @@ def invoice_stream_ingest(spark: SparkSession, source: str) -> DataFrame:
 def stream_daily_country_revenue(spark: SparkSession, source: str) -> DataFrame:
     work = new_work_dir(spark, "stream_daily_country_revenue")
     streams.daily_country_revenue(
-        spark, source, f"{work}/daily", f"{work}/late", f"{work}/checkpoint", pattern="invoice.parquet"
+        spark, _landing(source, "invoice"), f"{work}/daily", f"{work}/late", f"{work}/checkpoint", pattern="*"
     )
     return streams.read_daily_revenue(spark, f"{work}/daily")
 
