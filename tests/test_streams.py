@@ -241,3 +241,4 @@ def test_stream_jobs_read_a_table_of_one_file_or_a_folder(spark, tmp_path, files
     assert [r.invoices for r in jobs.stream_daily_country_revenue(spark, source).collect()] == [5]
     assert {(r.customer_id, r.invoices) for r in jobs.stream_customer_last_purchase(spark, source).collect()} == {(0, 3), (1, 3)}
     assert jobs.stream_invoice_line_dedup(spark, source).count() == 6
+    assert jobs.stream_lapse_alerts(spark, source).count() == 0
