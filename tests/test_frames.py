@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tuneledger.operators.quality import repeated_ids
+from tuneledger.plans import frames
 from tuneledger.plans.frames import running_order, with_previous
 
 from tests.compare import same_rows
+from tests.stores import small_store
 
 
 def _skewed(spark):
@@ -69,3 +74,20 @@ def test_orders_hold_with_spare_columns_and_no_reuse(spark):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def test_lines_are_spread_over_more_tasks_as_they_grow(spark, monkeypatch):
+    # Made-up invoices of ten lines each, far more lines than a task is to hold.
+    invoices = [(i, i % 7, dt.datetime(2024, 5, 1), "USA", Decimal(1), dt.datetime(2024, 5, 1)) for i in range(400)]
+    lines = [(i, i // 10, i % 10, Decimal(1), 1) for i in range(4000)]
+    monkeypatch.setattr(frames, "LINES_PER_TASK", 100)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        store = small_store(spark, invoice=invoices, invoice_line=lines)
+        for kept in (frames.lines_in(store, store.invoice), frames.store_lines(store)):
+            tasks = kept.groupBy(F.spark_partition_id()).count().collect()
+            assert sum(r["count"] for r in tasks) == 4000
+            assert max(r["count"] for r in tasks) < 400
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

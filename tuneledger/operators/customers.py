@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from tuneledger.functions.columns import AsOf, as_of_date, full_name, half_up_mean, month_start
 from tuneledger.plans.frames import (
     conform,
+    dealt_by,
     invoice_customers,
     known_invoices,
     lines_in,
@@ -196,11 +197,19 @@ SELECT * FROM (
 """
 
 
+def _buyers_lines(store: Store, invoices: DataFrame) -> DataFrame:
+    """Cleaned lines of ``invoices`` with their customer_id, spread by buyer and track.
+
+    Nearly every line is a group of its own there, so grouping needs as many tasks as cleaning.
+    """
+    lines = lines_in(store, invoices).join(invoices, "invoice_id").select("customer_id", "track_id", "quantity", "revenue")
+    return dealt_by(lines, store.line_count, "customer_id", "track_id")
+
+
 def _customer_track_units(store: Store) -> DataFrame:
     """Units per (customer, existing track) over cleaned lines of existing customers."""
     invoices = invoice_customers(store)
-    lines = lines_in(store, invoices).join(invoices, "invoice_id")
-    per = lines.groupBy("customer_id", "track_id").agg(F.sum("quantity").alias("units"))
+    per = _buyers_lines(store, invoices).groupBy("customer_id", "track_id").agg(F.sum("quantity").alias("units"))
     tracks = store.track.select("track_id", F.col("name").alias("track_name"))
     return per.join(tracks, "track_id")
 
@@ -285,11 +294,11 @@ GROUP BY c.customer_id, c.first_name, c.last_name
 def multi_genre_customers(store: Store, min_genres: int = 3) -> DataFrame:
     """Buyers whose cleaned lines cover at least ``min_genres`` distinct genres."""
     invoices = invoice_customers(store)
-    lines = lines_in(store, invoices).join(invoices, "invoice_id")
     tracks = store.track.select("track_id", "genre_id").filter(F.col("genre_id").isNotNull())
     genres = store.genre.select("genre_id")
     per = (
-        lines.select("customer_id", "track_id")
+        _buyers_lines(store, invoices)
+        .select("customer_id", "track_id")
         .distinct()
         .join(tracks, "track_id")
         .join(genres, "genre_id")
@@ -484,8 +493,7 @@ GROUP BY ROLLUP (c.country, c.state, c.city)
 def _customer_genre_revenue(store: Store, genre_must_exist: bool) -> DataFrame:
     """Line spend and units per (customer, known genre) over counted cleaned lines."""
     invoices = invoice_customers(store)
-    lines = lines_in(store, invoices).join(invoices, "invoice_id")
-    per_track = lines.groupBy("customer_id", "track_id").agg(
+    per_track = _buyers_lines(store, invoices).groupBy("customer_id", "track_id").agg(
         F.sum("revenue").alias("spend"), F.sum("quantity").alias("units")
     )
     tracks = store.track.select("track_id", "genre_id").filter(F.col("genre_id").isNotNull())
@@ -548,10 +556,10 @@ def customer_360(store: Store, as_of: AsOf = None) -> DataFrame:
     lines whose track exists; a genre is known when the track names one.
     """
     invoices = store.invoice.select("invoice_id", "customer_id")
-    lines = lines_in(store, invoices).join(invoices, "invoice_id")
     tracks = store.track.select("track_id", "genre_id")
     per_track = (
-        lines.groupBy("customer_id", "track_id")
+        _buyers_lines(store, invoices)
+        .groupBy("customer_id", "track_id")
         .agg(F.sum("revenue").alias("spend"), F.sum("quantity").alias("units"))
         .join(tracks, "track_id")
     )

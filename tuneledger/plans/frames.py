@@ -28,6 +28,9 @@ from tuneledger.sources.store import Store
 
 LINE_COLUMNS = ["invoice_line_id", "invoice_id", "track_id", "unit_price", "quantity"]
 
+#: Invoice lines that one task sorts, cleans and joins at a time.
+LINES_PER_TASK = 250_000
+
 
 def conform(df: DataFrame, ddl: str) -> DataFrame:
     """Select and cast the output columns named by a DDL string, in its order."""
@@ -57,11 +60,23 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def dealt_by(df: DataFrame, lines: int, *keys: str) -> DataFrame:
+    """``df`` spread by ``keys`` over enough tasks for so many ``lines``.
+
+    The steps after a shuffle hold the rows of their task in memory several
+    times over. Their number is kept the same however many lines there are,
+    where Spark would go by compressed bytes and a fixed number of partitions.
+    Few lines are left to Spark, which spreads them over all cores.
+    """
+    tasks = -(-lines // LINES_PER_TASK)
+    return df.repartition(tasks, *keys) if tasks > df.sparkSession.sparkContext.defaultParallelism else df
+
+
 def store_lines(store: Store) -> DataFrame:
     """The store's invoice lines, cleaned unless the snapshot already is."""
     if store.lines_clean:
         return store.invoice_line
-    return clean_lines(store.invoice_line)
+    return clean_lines(dealt_by(store.invoice_line, store.line_count, "invoice_id"))
 
 
 def known_invoices(store: Store, country: str | None = None) -> DataFrame:
@@ -87,7 +102,9 @@ def lines_in(store: Store, invoices: DataFrame) -> DataFrame:
     raw lines first: only the wanted invoices' lines are shuffled and
     aggregated, and the aggregate reuses the join's partitioning by invoice_id.
     """
-    wanted = store.invoice_line.join(invoices.select("invoice_id"), "invoice_id", "left_semi")
+    # The lines follow the invoices: as many tasks as these are dealt to.
+    dealt = dealt_by(invoices.select("invoice_id"), store.line_count, "invoice_id")
+    wanted = store.invoice_line.join(dealt, "invoice_id", "left_semi")
     lines = wanted if store.lines_clean else clean_lines(wanted)
     return lines.withColumn("revenue", line_revenue())
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +50,11 @@ class Store:
     def with_tables(self, **tables: DataFrame) -> "Store":
         return replace(self, **tables)
 
+    @cached_property
+    def line_count(self) -> int:
+        """Rows of ``invoice_line`` (for Parquet, Spark reads them from the file footers)."""
+        return self.invoice_line.count()
+
     @property
     def customer(self) -> DataFrame:
         return self.store_customer
