@@ -7,6 +7,7 @@ import itertools
 import random
 from collections import Counter, defaultdict
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -111,6 +112,26 @@ def test_similar_tracks_equal_brute_force_with_a_buyer_of_most_tracks(spark):
     assert {tuple(row)[:4] for row in rows} == want and len(rows) == len(want)
 
 
+def test_similar_tracks_write_purchases_and_not_their_pairs(spark):
+    rng = random.Random(3)
+    bought = [(buyer, track) for buyer in range(100) for track in rng.sample(range(2000), 60)]
+    store = small_store(
+        spark,
+        invoice=[invoice(i, buyer, "2024-01-01") for i, (buyer, _) in enumerate(bought)],
+        invoice_line=[(i, i, track, PRICE, 1) for i, (_, track) in enumerate(bought)],
+        track=[(i, "t", None, None, None, 1, PRICE) for i in range(2000)],
+    )
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def written():
+        return sum(file.stat().st_size for folder in folders for file in Path(folder).rglob("shuffle_*.data"))
+
+    before = written()
+    assert similarity.similar_tracks_blocked(store, min_buyers=2, block_size=100).count() > 0
+    # The buyers' 6,000 purchases make 177,000 pairs.
+    assert written() - before < 60 * len(bought)
+
+
 def test_only_genres_that_exist_promote_an_album(spark):
     store = small_store(
         spark,
