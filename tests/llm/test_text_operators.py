@@ -125,6 +125,29 @@ def test_classes_hold_the_links_of_all_pairs(spark):
     assert all(i // 10 == found[i] // 10 for i in found)
 
 
+def test_every_link_of_all_pairs_is_kept(spark):
+    rng = random.Random(19)
+    # Made up for the test: texts near the threshold, so that many are similar to a few others only.
+    texts = [(0, ""), (1, " \n\t "), (2, "one two"), (3, "One  two"), (4, "one three")]
+    for _ in range(25):
+        words = prose(rng, rng.choice([7, 12, 30, 60, 150, 400])).split()
+        for _ in range(12):
+            words = [word if rng.random() > 0.012 else prose(rng, 1) for word in words]
+            cut = rng.randint(0, len(words) // 10)
+            texts.append((len(texts), " ".join(words[cut:] + (words[:cut] if rng.random() < 0.3 else []))))
+    notice = prose(rng, 50)
+    texts += [(len(texts) + i, f"{notice} {prose(rng, rng.randint(5, 12))}") for i in range(60)]
+    shingles = [near_duplicates.labelled_shingles(text) for _, text in texts]
+    want = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if near_duplicates.aligned_similarity(shingles[i], shingles[j]) >= near_duplicates.SIMILARITY:
+                low, high = sorted((want[i], want[j]))
+                want = [low if number == high else number for number in want]
+    found = {r.doc_id: r.class_id for r in near_duplicates.classes(table(spark, texts)).collect()}
+    assert found == dict(enumerate(want))
+
+
 def test_many_copies_without_ids_stay_cheap(spark):
     rng = random.Random(18)
     words = prose(rng, 200).split()
