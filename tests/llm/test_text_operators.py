@@ -148,6 +148,11 @@ def test_every_link_of_all_pairs_is_kept(spark):
     assert found == dict(enumerate(want))
 
 
+def test_one_text_without_words_is_kept(spark):
+    documents = table(spark, [(1, " \n\t "), (2, ""), (3, None), (4, "some words")])
+    assert sorted(r.doc_id for r in near_duplicates.keep_one(documents).collect()) == [1, 4]
+
+
 def test_many_copies_without_ids_stay_cheap(spark):
     rng = random.Random(18)
     words = prose(rng, 200).split()
