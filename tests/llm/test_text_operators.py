@@ -148,6 +148,19 @@ def test_every_link_of_all_pairs_is_kept(spark):
     assert found == dict(enumerate(want))
 
 
+def test_texts_with_a_long_common_passage_are_not_paired(spark):
+    rng = random.Random(20)
+    passage = prose(rng, 1000)
+    # Any two of them have 0.75 of their shingles in common, too few for a link.
+    documents = table(spark, [(i, f"{prose(rng, 170)} {passage}") for i in range(200)])
+    keyed = documents.selectExpr("unhex(md5(text)) as node", "text").selectExpr("*", "xxhash64(node) as code")
+    found = near_duplicates._shared_shingles(keyed, near_duplicates._common_shingles(keyed))
+    shared, marks = found.where("bits is null"), found.where("bits is not null")
+    no_roots = spark.createDataFrame([], "node binary, root binary")
+    assert near_duplicates._pairs_between(shared.drop("bits", "brief"), no_roots, marks).count() < 200
+    assert len({r.class_id for r in near_duplicates.classes(documents).collect()}) == 200
+
+
 def test_one_text_without_words_is_kept(spark):
     documents = table(spark, [(1, " \n\t "), (2, ""), (3, None), (4, "some words")])
     assert sorted(r.doc_id for r in near_duplicates.keep_one(documents).collect()) == [1, 4]

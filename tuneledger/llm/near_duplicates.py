@@ -5,12 +5,14 @@ all texts, common ones last. Texts with at least 0.8 of them in common share one
 among the first fifth of each, so a join over these finds every link.
 
 Large groups of copies are not compared all with all: first each text is
-compared with the most central text of every 5-gram it shares, then only texts
-that are still in different classes are compared with each other.
+compared with the most central texts of its length for every 5-gram it shares,
+then only texts that are still in different classes are compared with each
+other, and only where their first common 5-gram stands early enough in both.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
@@ -130,7 +132,8 @@ def _shared_shingles(texts: DataFrame, common: np.ndarray) -> DataFrame:
     """The first shingles of each text that other texts have among theirs too.
 
     Returns shingle, ``code`` (of the text), ``size`` (the number of its
-    shingles) and ``place`` (of this one). One more row for each text has
+    shingles), ``place`` (of this one) and ``rank`` (its place in the order of
+    all shingles, from 0). One more row for each text has
     its parities in ``bits`` and ``brief``, which are NULL elsewhere.
     """
 
@@ -139,12 +142,14 @@ def _shared_shingles(texts: DataFrame, common: np.ndarray) -> DataFrame:
         size = len(numbers)
         if not size:
             # Texts without words are alike: they share the number 0.
-            return np.array([0, code]), np.array([[code, 0, 0]] * 2), [None, parities(numbers)]
+            return np.array([0, code]), np.array([[code, 0, 0, 0]] * 2), [None, parities(numbers)]
         ranks = ordered(numbers, common)
         taken = int((1 - SIMILARITY) * size + 1e-6) + 1
         places = np.argpartition(ranks, taken - 1)[:taken]
-        about = np.full((taken + 1, 3), (code, size, 0))
+        places = places[np.argsort(ranks[places])]
+        about = np.full((taken + 1, 4), (code, size, 0, 0))
         about[:-1, 2] = places
+        about[:-1, 3] = np.arange(taken)
         return np.append(ranks[places].view(np.int64), code), about, [None] * taken + [parities(numbers)]
 
     def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +162,7 @@ def _shared_shingles(texts: DataFrame, common: np.ndarray) -> DataFrame:
                     continue
                 seen.update(new)
                 numbers, about, bits = zip(*(chosen(*text) for text in new.values()))
-                code, size, place = np.concatenate(about).T
+                code, size, place, rank = np.concatenate(about).T
                 marks = [mark for group in bits for mark in group]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -165,33 +170,47 @@ def _shared_shingles(texts: DataFrame, common: np.ndarray) -> DataFrame:
                         pa.array(code),
                         pa.array(size.astype(np.int32)),
                         pa.array(place.astype(np.int32)),
+                        pa.array(rank.astype(np.int32)),
                         pa.array(marks, pa.binary()),
                         pa.array([mark and in_brief(mark) for mark in marks], pa.list_(pa.int64())),
                     ],
-                    ["shingle", "code", "size", "place", "bits", "brief"],
+                    ["shingle", "code", "size", "place", "rank", "bits", "brief"],
                 )
 
-    schema = "shingle long, code long, size int, place int, bits binary, brief array<long>"
+    schema = "shingle long, code long, size int, place int, rank int, bits binary, brief array<long>"
     rows = texts.select("node", "code", "text").mapInArrow(first_shingles, schema)
     group = Window.partitionBy("shingle")
     marked = rows.withColumns({"least": F.min("code").over(group), "most": F.max("code").over(group), "texts": F.count("*").over(group)})
     return marked.where("bits is not null or least != most").drop("least", "most")
 
 
-def _can_align(one: str, two: str) -> Column:
+def _can_align(one: str, two: str, place: str = "place") -> Column:
     """Whether two texts that are aligned at this shingle have room for enough others before and behind it."""
-    before = F.least(f"{one}.place", f"{two}.place")
-    behind = F.least(F.expr(f"{one}.size - {one}.place"), F.expr(f"{two}.size - {two}.place"))
-    return before + behind >= (F.col(f"{one}.size") + F.col(f"{two}.size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    before = F.least(f"{one}.{place}", f"{two}.{place}")
+    behind = F.least(F.expr(f"{one}.size - {one}.{place}"), F.expr(f"{two}.size - {two}.{place}"))
+    return before + behind >= _needed(one, two)
+
+
+def _can_begin(one: str, two: str) -> Column:
+    """Whether enough shingles follow in both texts, in the order of all shingles, if this is the first that they share."""
+    return F.least(F.expr(f"{one}.size - {one}.rank"), F.expr(f"{two}.size - {two}.rank")) >= _needed(one, two)
+
+
+def _needed(one: str, two: str) -> Column:
+    """How many shingles two similar texts have in common."""
+    return (F.col(f"{one}.size") + F.col(f"{two}.size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
 
 
 def _central_pairs(shared: DataFrame) -> DataFrame:
-    """Each text with the centre of every shingle it shares."""
+    """Each text with the centres, among texts of its length and somewhat longer ones, of every shingle it shares."""
     # The text whose shingles are the most common is the likeliest original of its group.
     weights = shared.groupBy("code").agg(F.sum("texts").alias("weight"))
-    weighted = shared.join(weights, "code").select("shingle", F.struct("weight", "code", "size", "place").alias("one"))
-    centres = weighted.groupBy("shingle").agg(F.max("one").alias("two"))
-    pairs = weighted.join(centres, "shingle").where("one.code != two.code").where(_can_align("one", "two"))
+    # Similar texts are in the same band of lengths or in neighbouring ones.
+    band = F.floor(F.log(F.greatest("size", F.lit(1))) / -math.log(SIMILARITY)).cast("int").alias("band")
+    weighted = shared.join(weights, "code").select("shingle", band, F.struct("weight", "code", "size", "place", "rank").alias("one"))
+    centres = weighted.groupBy("shingle", F.col("band").alias("other")).agg(F.max("one").alias("two"))
+    pairs = weighted.join(centres, "shingle").where("other - band in (0, 1) and one.code != two.code")
+    pairs = pairs.where(_can_align("one", "two") & _can_begin("one", "two"))
     return pairs.select(F.col("one.code").alias("one"), F.col("two.code").alias("two")).distinct()
 
 
@@ -204,13 +223,16 @@ def _pairs_between(shared: DataFrame, roots: DataFrame, marks: DataFrame) -> Dat
     """All texts of different classes that share a shingle, without those that differ too much by their parities in brief."""
     known = roots.select(F.xxhash64("node").alias("code"), F.xxhash64("root").alias("root"))
     about = marks.select("code", "brief").join(known, "code", "left").withColumn("root", F.coalesce("root", "code"))
-    placed = shared.join(about, "code")
+    # Two texts that share one shingle often share the next one too. Such a run stands for one pair, at its first shingle.
+    earlier = Window.partitionBy("code").orderBy("rank")
+    placed = shared.join(about, "code").withColumns({"last": F.lag("shingle").over(earlier), "last_place": F.lag("place").over(earlier)})
     group = Window.partitionBy("shingle")
     mixed_groups = placed.withColumns({"least": F.min("root").over(group), "most": F.max("root").over(group)}).where("least != most")
-    rows = mixed_groups.select("shingle", "code", "root", "size", "place", "brief")
+    rows = mixed_groups.select("shingle", "code", "root", "size", "place", "rank", "last", "last_place", "brief")
     differing = sum((F.bit_count(F.col("a.brief")[i].bitwiseXOR(F.col("b.brief")[i])) for i in range(BRIEF)), F.lit(0))
-    pairs = rows.alias("a").join(rows.alias("b"), "shingle").where("a.root < b.root").where(_can_align("a", "b"))
-    pairs = pairs.where(differing <= _allowed("a.size", "b.size"))
+    pairs = rows.alias("a").join(rows.alias("b"), "shingle").where("a.root < b.root").where(_can_align("a", "b") & _can_begin("a", "b"))
+    found_before = F.coalesce((F.col("a.last") == F.col("b.last")) & _can_align("a", "b", "last_place"), F.lit(False))
+    pairs = pairs.where(~found_before).where(differing <= _allowed("a.size", "b.size"))
     return pairs.select(F.col("a.code").alias("one"), F.col("b.code").alias("two")).distinct()
 
 
