@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tuneledger.operators.quality import repeated_ids
-from tuneledger.plans import frames
+from tuneledger.plans import frames, merge
 from tuneledger.plans.frames import running_order, with_previous
 
 from tests.compare import same_rows
@@ -91,3 +91,14 @@ def test_lines_are_spread_over_more_tasks_as_they_grow(spark, monkeypatch):
             assert max(r["count"] for r in tasks) < 400
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_merged_invoices_are_spread_over_more_tasks_as_they_grow(spark, monkeypatch):
+    # Made-up invoices that were each loaded twice.
+    days = [dt.datetime(2024, 5, 1), dt.datetime(2024, 5, 2)]
+    invoices = [(i, i % 7, days[0], "USA", Decimal(day.day), day) for i in range(2000) for day in days]
+    monkeypatch.setattr(frames, "LINES_PER_TASK", 100)
+    merged = merge.merge_latest(small_store(spark, invoice=invoices).invoice, len(invoices))
+    rows = merged.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.invoice_id for r in rows) == list(range(2000)) and {r.total for r in rows} == {Decimal(2)}
+    assert max(sum(r.task == task for r in rows) for task in {r.task for r in rows}) < 200

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tuneledger.plans.frames import conform
+from tuneledger.plans.frames import conform, dealt_by
 from tuneledger.sources.attempts import attempt_path, newest_attempts
 from tuneledger.sources.schemas import STORE_TABLES, schema_of
 
@@ -62,17 +62,18 @@ def last_applied(spark: SparkSession, target: str) -> Applied:
     return Applied(*row)
 
 
-def merge_latest(rows: DataFrame, *within: str) -> DataFrame:
-    """Per invoice_id (and per value of the ``within`` columns), the row with the greatest loaded_at."""
+def merge_latest(rows: DataFrame, count: int, *within: str) -> DataFrame:
+    """Per invoice_id (and per value of the ``within`` columns), the row with the greatest loaded_at of ``count`` rows."""
     others = [c for c in COLUMNS if c not in ("invoice_id", "loaded_at")]
-    newest = rows.groupBy(*within, "invoice_id").agg(F.max(F.struct("loaded_at", *others)).alias("_row"))
+    # The aggregate sorts the rows of its task, so their number is kept the same however large the table is.
+    newest = dealt_by(rows, count, "invoice_id").groupBy(*within, "invoice_id").agg(F.max(F.struct("loaded_at", *others)).alias("_row"))
     return newest.select(*within, *["invoice_id" if c == "invoice_id" else F.col(f"_row.{c}").alias(c) for c in COLUMNS])
 
 
-def pending_days(invoices: DataFrame) -> list[tuple[dt.date, dt.datetime]]:
-    """Load days and the newest ``loaded_at`` of each, ascending (one row per calendar day)."""
-    days = invoices.groupBy(F.to_date("loaded_at").alias("day")).agg(F.max("loaded_at").alias("loaded_to"))
-    return [(r.day, r.loaded_to) for r in days.orderBy("day").collect()]
+def pending_days(invoices: DataFrame) -> list[tuple[dt.date, dt.datetime, int]]:
+    """Load days with the newest ``loaded_at`` and the number of rows of each, ascending (one row per calendar day)."""
+    days = invoices.groupBy(F.to_date("loaded_at").alias("day")).agg(F.max("loaded_at").alias("loaded_to"), F.count(F.lit(1)).alias("rows"))
+    return [(r.day, r.loaded_to, r.rows) for r in days.orderBy("day").collect()]
 
 
 def _state_rows(spark: SparkSession, target: str, upto: int, base: int) -> DataFrame:
@@ -117,11 +118,13 @@ def upsert_invoices(
         write += 1
         # A range of load times reaches the Parquet scan, which skips files and row groups outside it.
         incoming = invoices.filter((F.col("loaded_at") >= F.lit(group[0][0]).cast("timestamp_ntz")) & (F.col("loaded_at") <= F.lit(group[-1][1])))
-        merge_latest(incoming.withColumn("day", F.to_date("loaded_at")), "day").write.parquet(attempt_path(f"{target}/changes", write))
+        count = sum(rows for _, _, rows in group)
+        merge_latest(incoming.withColumn("day", F.to_date("loaded_at")), count, "day").write.parquet(attempt_path(f"{target}/changes", write))
         if write - base >= compact_every:
-            merge_latest(_state_rows(spark, target, write, base)).write.parquet(attempt_path(f"{target}/base", write))
+            state_rows = _state_rows(spark, target, write, base)
+            merge_latest(state_rows, state_rows.count()).write.parquet(attempt_path(f"{target}/base", write))
             base = write
-        applied = [(batch + i, day, loaded_to, base) for i, (day, loaded_to) in enumerate(group, 1)]
+        applied = [(batch + i, day, loaded_to, base) for i, (day, loaded_to, _) in enumerate(group, 1)]
         entry = spark.createDataFrame(applied, "daily_batch INT, day DATE, loaded_to TIMESTAMP_NTZ, base INT")
         entry.write.parquet(attempt_path(f"{target}/_ledger", write))
         batch += len(group)
@@ -131,4 +134,5 @@ def upsert_invoices(
 def read_current(spark: SparkSession, target: str) -> DataFrame:
     """The target table as of its newest daily batch."""
     state = last_applied(spark, target)
-    return merge_latest(_state_rows(spark, target, state.write, state.base))
+    rows = _state_rows(spark, target, state.write, state.base)
+    return merge_latest(rows, rows.count())
