@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tuneledger.operators import campaigns
 from tuneledger.operators.quality import repeated_ids
 from tuneledger.plans import frames, merge
 from tuneledger.plans.frames import running_order, with_previous
@@ -102,3 +103,20 @@ def test_merged_invoices_are_spread_over_more_tasks_as_they_grow(spark, monkeypa
     rows = merged.withColumn("task", F.spark_partition_id()).collect()
     assert sorted(r.invoice_id for r in rows) == list(range(2000)) and {r.total for r in rows} == {Decimal(2)}
     assert max(sum(r.task == task for r in rows) for task in {r.task for r in rows}) < 200
+
+
+def test_track_spend_is_spread_over_more_tasks_as_lines_grow(spark, monkeypatch):
+    # Made-up invoices of ten lines each, one for each customer.
+    invoices = [(i, i, dt.datetime(2024, 5, 1), "USA", Decimal(1), dt.datetime(2024, 5, 1)) for i in range(400)]
+    lines = [(i, i // 10, i % 500, Decimal(1), 1) for i in range(4000)]
+    tracks = [(i, "t", i, 1, None, 1, Decimal(1)) for i in range(500)]
+    monkeypatch.setattr(frames, "LINES_PER_TASK", 100)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        store = small_store(spark, invoice=invoices, invoice_line=lines, track=tracks)
+        tasks = campaigns._track_spend(store).groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in tasks) == 4000
+        assert max(r["count"] for r in tasks) < 400
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
