@@ -196,6 +196,30 @@ def test_upsert_takes_rows_that_reach_an_applied_day_later(spark, tmp_path):
     assert {r.invoice_id for r in merge.read_current(spark, target).collect()} == {1, 2}
 
 
+def test_a_backfill_reads_its_source_twice_however_many_writes_it_takes(spark, tmp_path):
+    # Made-up invoices over 12 days: each loaded on two days, one twice on a day, some without an id, customer or country.
+    start = dt.datetime(2024, 5, 1)
+    rows = [
+        (i or None, i % 5 or None, start, "USA" if i % 3 else None, Decimal(i + day), start + dt.timedelta(days=day, hours=hour))
+        for i in range(60)
+        for day, hour in ((i % 11, 1), (i % 11 + 1, 2), *([(i % 11 + 1, 3)] if i == 7 else []))
+    ]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    made = spark.createDataFrame(rows, schema_of("invoice"))
+    target = str(tmp_path / "t")
+    assert merge.upsert_invoices(spark, made.mapInArrow(counted, made.schema), target, compact_every=5) == 12
+    assert read.value <= 2 * len(rows)
+    newest = {row[0]: row for row in sorted(rows, key=lambda row: row[5])}
+    assert {tuple(row) for row in merge.read_current(spark, target).collect()} == set(newest.values())
+    assert merge.last_applied(spark, target).batch == 12
+
+
 def test_redone_batches_read_their_newest_attempt(spark, tmp_path):
     from tuneledger.sources.attempts import attempt_path, newest_attempts
 

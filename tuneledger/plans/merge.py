Read the source of a backfill in invoice_upsert_merge only twice

Symptom: invoice_upsert_merge scanned the whole extract again for every monthly write, and shuffled the whole table to find the newest attempt of each batch.
Evidence: for 135,000 invoices it read 13.2 million rows, for 1.35 million invoices 145 million.
Fix: a backfill of four or more writes copies its rows once, parted by write, and each write reads only its part; the list of newest attempts, one row per batch, is broadcast instead of shuffling the table.
Effect: at 1 GB of input CPU 1155 -> 716 s, shuffle 3.25 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 30.36 -> 1.76 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 42 -> 84 MB; at 6 GB of input CPU 3662 -> 2025 s, shuffle 19.55 -> 14.02 GB, spill 4.43 -> 0.00 GB, read 182.28 -> 10.63 GB, longest task 63 -> 7 s, peak JVM execution memory of a task 3053 -> 369 MB; with hot keys, at 1 GB of input CPU 1202 -> 706 s, shuffle 3.21 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 30.16 -> 1.75 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 42 -> 84 MB.

@@ -20,6 +20,9 @@ Each of these is written to a new attempt folder (``.../attempt=<t>``, see
 :mod:`tuneledger.sources.attempts`) and read as the newest attempt, so a
 batch redone after a stop never deletes what an earlier attempt wrote.
 
+A backfill of several writes first copies its rows to the shared work folder,
+parted by write, so that it does not read its source again for every write.
+
 Reading the current table takes the newest base plus the changes after it
 and keeps, per invoice_id, the row with the greatest ``loaded_at`` -- one
 aggregate keyed by invoice_id (``max`` over a struct led by ``loaded_at``),
@@ -35,12 +38,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tuneledger.plans import frames
 from tuneledger.plans.frames import conform, dealt_by
+from tuneledger.session import new_work_dir
 from tuneledger.sources.attempts import attempt_path, newest_attempts
 from tuneledger.sources.schemas import STORE_TABLES, schema_of
 
 COLUMNS = [f.name for f in schema_of("invoice").fields]
 
+#: Fewer writes than this read their rows from the source, each with a scan of its own, which costs less than a copy.
+WRITES_WORTH_A_COPY = 4
+
 
 @dataclass(frozen=True)
 class Applied:
@@ -76,6 +84,23 @@ def pending_days(invoices: DataFrame) -> list[tuple[dt.date, dt.datetime, int]]:
     return [(r.day, r.loaded_to, r.rows) for r in days.orderBy("day").collect()]
 
 
+def _copy_by_write(invoices: DataFrame, writes: list[list[tuple[dt.date, dt.datetime, int]]], first: int, folder: str) -> DataFrame:
+    """The rows of all ``writes`` (numbered from ``first``), copied to ``folder`` and parted by a new column ``write``."""
+    plan = []
+    for write, group in enumerate(writes, first):
+        parts = -(-sum(rows for _, _, rows in group) // frames.LINES_PER_TASK)
+        plan += [(day, write, parts) for day, _, _ in group]
+    spark = invoices.sparkSession
+    # One row per calendar day, so this table stays small.
+    days = F.broadcast(spark.createDataFrame(plan, "day DATE, write INT, parts INT"))
+    planned = invoices.withColumn("day", F.to_date("loaded_at")).join(days, "day")
+    # A write goes to one task, or to several if it is large, so it has few files and no task sorts too many rows.
+    tasks = sum({write: parts for _, write, parts in plan}.values())
+    dealt = planned.repartition(tasks, "write", F.pmod(F.hash("invoice_id"), "parts"))
+    dealt.select(*COLUMNS, "write").write.partitionBy("write").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def _state_rows(spark: SparkSession, target: str, upto: int, base: int) -> DataFrame:
     """Rows of the newest base and of the changes after it, up to write ``upto``.
 
@@ -113,11 +138,15 @@ def upsert_invoices(
     if state.loaded_to is not None:
         invoices = invoices.filter(F.col("loaded_at") > F.lit(state.loaded_to))
     days = pending_days(invoices)[:max_batches]
-    for start in range(0, len(days), days_per_write):
-        group = days[start : start + days_per_write]
+    writes = [days[start : start + days_per_write] for start in range(0, len(days), days_per_write)]
+    copied = len(writes) >= WRITES_WORTH_A_COPY
+    if copied:
+        invoices = _copy_by_write(invoices, writes, write + 1, new_work_dir(spark, "invoice_backfill"))
+    for group in writes:
         write += 1
+        pending = invoices.filter(F.col("write") == write).drop("write") if copied else invoices
         # A range of load times reaches the Parquet scan, which skips files and row groups outside it.
-        incoming = invoices.filter((F.col("loaded_at") >= F.lit(group[0][0]).cast("timestamp_ntz")) & (F.col("loaded_at") <= F.lit(group[-1][1])))
+        incoming = pending.filter((F.col("loaded_at") >= F.lit(group[0][0]).cast("timestamp_ntz")) & (F.col("loaded_at") <= F.lit(group[-1][1])))
         count = sum(rows for _, _, rows in group)
         merge_latest(incoming.withColumn("day", F.to_date("loaded_at")), count, "day").write.parquet(attempt_path(f"{target}/changes", write))
         if write - base >= compact_every:
