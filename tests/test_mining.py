@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 import math
 from collections import Counter
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -202,3 +203,25 @@ def test_approx_order_value_quantiles_within_rank_error(spark):
             slack = max(1, 0.01 * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             assert ranks and min(abs(k - exact_rank) for k in ranks) <= slack
+
+
+def test_genre_baskets_are_built_once_for_all_passes(spark):
+    # Made-up lines: every invoice holds genre 1, every second one genre 2 too; some lines lack an invoice or a track.
+    day = dt.datetime(2024, 5, 1)
+    invoices = [(i, 1, day, "USA", Decimal(1), day) for i in range(1, 21)]
+    lines = [(i, i, 1, Decimal(1), 1) for i in range(1, 21)] + [(100 + i, i, 2, Decimal(1), 1) for i in range(2, 21, 2)]
+    lines += [(200, None, 1, Decimal(1), 1), (201, 1, None, Decimal(1), 1), lines[0]]
+    tracks = [(i, "t", 1, i, None, 1, Decimal(1)) for i in (1, 2)]
+    store = small_store(spark, invoice=invoices, invoice_line=lines, track=tracks)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    store = replace(store, invoice_line=store.invoice_line.mapInArrow(counted, store.invoice_line.schema))
+    got = {tuple(row.genres): row.invoices for row in baskets.frequent_genre_sets(store).collect()}
+    assert got == {(1,): 20, (2,): 10, (1, 2): 10}
+    # Once to count the lines, once for the baskets.
+    assert read.value <= 2 * len(lines)
